@@ -17,6 +17,7 @@ from basketry.config import LIST_SIZE, PER_STRATEGY
 from basketry.functions.expressions import score_key
 from basketry.operators.ranking import rank_within
 from basketry.operators.recency import CatalogLayout, lowest_free_products, recency_candidates
+from basketry.session import materialize
 
 DETAIL_COLUMNS = ("product_name", "category", "brand", "price")
 
@@ -32,7 +33,7 @@ def collaborative_picks(layout: CatalogLayout, scores: DataFrame, users: DataFra
     if seen is not None:
         pos = pos.join(seen, ["user_id", "product_id"], "left_anti")
     top = rank_within(pos, ["user_id"], [score_key("score").desc(), F.col("product_id")], n)
-    top = top.select("user_id", "product_id", "score").persist()
+    top = materialize(top.select("user_id", "product_id", "score"))
     short = (users.select("user_id").join(top.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")),
                                           "user_id", "left")
              .select("user_id", (F.lit(n) - F.coalesce("_n", F.lit(0))).alias("need"))
@@ -46,6 +47,7 @@ def collaborative_picks(layout: CatalogLayout, scores: DataFrame, users: DataFra
     def blocked(m: int) -> DataFrame:
         return blockers.where(F.col("gpos") <= m).select("user_id", "gpos")
 
+    short = materialize(short)
     pad = lowest_free_products(layout, short, blocked).select("user_id", "product_id",
                                                               F.lit(0.0).alias("score"))
     return top.unionByName(pad)
@@ -55,7 +57,7 @@ def hybrid_recs(layout: CatalogLayout, collab: DataFrame, affinity: DataFrame, w
                 per_strategy: int = PER_STRATEGY, k: int = LIST_SIZE,
                 seen: DataFrame | None = None) -> DataFrame:
     """Warm users' merged list: collaborative picks, then recency picks not chosen."""
-    a = collaborative_picks(layout, collab, warm, per_strategy, seen).persist()
+    a = materialize(collaborative_picks(layout, collab, warm, per_strategy, seen))
     exclude = a.select("user_id", "product_id")
     if seen is not None:
         exclude = exclude.unionByName(seen.select("user_id", "product_id"))
@@ -95,7 +97,6 @@ def recommend(status: DataFrame, users: DataFrame, layout: CatalogLayout, collab
               per_strategy: int = PER_STRATEGY, k: int = LIST_SIZE,
               seen: DataFrame | None = None) -> DataFrame:
     """One ranked list with its source per user, every user in one plan."""
-    status = status.persist()
     warm = status.where(F.col("status") == "warm").select("user_id")
     stale = status.where(F.col("status") == "stale").select("user_id")
     cold = status.where(F.col("status") == "cold").select("user_id")
@@ -104,3 +105,52 @@ def recommend(status: DataFrame, users: DataFrame, layout: CatalogLayout, collab
              .unionByName(cold_recs(cold, users, location_lists)))
     return lists.join(products.select("product_id", *DETAIL_COLUMNS), "product_id").select(
         "user_id", "rank", "product_id", "score", "recommendation_source", *DETAIL_COLUMNS)
+
+
+def _lists_sql(unseen: bool) -> str:
+    """Dense statement of the routed lists over users x catalog (a check, not a plan)."""
+    from basketry.operators.cold_start import DEMOGRAPHIC_RECS_SQL
+    from basketry.operators.collaborative import COLLABORATIVE_SCORES_SQL
+    from basketry.operators.events import USER_STATUS_SQL
+    from basketry.operators.recency import WARM_USERS_SQL, _recency_sql, _window_sql
+    seen_cte = ("seen AS (SELECT DISTINCT user_id, product_id FROM interactions WHERE user_id IS NOT NULL "
+                "AND product_id IS NOT NULL AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),")
+    not_seen = ("AND NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = {t}.user_id AND x.product_id = {t}.product_id)"
+                if unseen else "")
+    body = _recency_sql(WARM_USERS_SQL, _window_sql(30 * 86400, "saturating"), False)
+    return body.rstrip() + f""",
+st AS ({USER_STATUS_SQL}), cs AS ({COLLABORATIVE_SCORES_SQL}), {seen_cte if unseen else ''}
+ca AS (SELECT g.user_id, g.product_id, COALESCE(cs.score, 0) AS score
+       FROM g LEFT JOIN cs ON cs.user_id = g.user_id AND cs.product_id = g.product_id
+       WHERE TRUE {not_seen.format(t='g')}),
+a AS (SELECT * FROM ca QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) <= 10),
+r AS (SELECT s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.user_id = s.user_id AND a.product_id = s.product_id)
+      {not_seen.format(t='s')}
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) <= 10),
+m AS (SELECT user_id, product_id, score, 'collaborative' AS recommendation_source FROM a
+      UNION ALL SELECT user_id, product_id, score, 'recency' FROM r),
+warm AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC,
+                CASE recommendation_source WHEN 'collaborative' THEN 0 ELSE 1 END, product_id) AS INTEGER) AS rank,
+                product_id, score, recommendation_source FROM m
+         QUALIFY rank <= 20),
+stale AS (SELECT cs.user_id, CAST(row_number() OVER (PARTITION BY cs.user_id ORDER BY round(cs.score, 9) DESC, cs.product_id) AS INTEGER) AS rank,
+                 cs.product_id, cs.score, 'collaborative' AS recommendation_source
+          FROM cs JOIN st ON st.user_id = cs.user_id AND st.status = 'stale'
+          WHERE TRUE {not_seen.format(t='cs')}
+          QUALIFY rank <= 20),
+cold AS (SELECT st.user_id, d.rank, d.product_id, CAST(NULL AS DOUBLE) AS score, 'demographic' AS recommendation_source
+         FROM st JOIN users us ON us.user_id = st.user_id JOIN ({DEMOGRAPHIC_RECS_SQL}) d ON d.location = us.location
+         WHERE st.status = 'cold'),
+lists AS (SELECT * FROM warm UNION ALL SELECT * FROM stale UNION ALL SELECT * FROM cold)
+"""
+
+
+HYBRID_RECS_SQL = _lists_sql(False) + "SELECT user_id, rank, product_id, score, recommendation_source FROM warm\n"
+RECOMMEND_SQL = _lists_sql(False) + """
+SELECT l.user_id, l.rank, l.product_id, l.score, l.recommendation_source, p.product_name, p.category, p.brand, p.price
+FROM lists l JOIN products p USING (product_id)
+"""
+RECOMMEND_UNSEEN_SQL = _lists_sql(True) + """
+SELECT l.user_id, l.rank, l.product_id, l.score, l.recommendation_source, p.product_name, p.category, p.brand, p.price
+FROM lists l JOIN products p USING (product_id)
+"""

@@ -143,3 +143,23 @@ def dense_positions(df: DataFrame, order: Sequence[str], out: str = "position",
             .join(F.broadcast(offsets), "_bucket")
             .withColumn(out, (F.col("_offset") + F.col("_local") + F.lit(base)).cast("long"))
             .drop("_bucket", "_local", "_offset", "_key"))
+
+
+MAX_NORMALIZE_SQL = """
+SELECT user_id, product_id, weight,
+       CASE WHEN MAX(weight) OVER (PARTITION BY user_id) > 0 THEN weight / MAX(weight) OVER (PARTITION BY user_id)
+            ELSE CAST(weight AS DOUBLE) END AS normalized
+FROM ({uiw})
+""".format(uiw=USER_ITEM_WEIGHTS_SQL)
+
+ATTACH_PRODUCTS_SQL = """
+SELECT t.user_id, t.rank, t.product_id, t.weight, p.product_name, p.category, p.brand, p.price
+FROM ({top}) t JOIN products p USING (product_id)
+""".format(top=TOP_K_SQL)
+
+ALIGN_SCORES_SQL = """
+WITH w AS ({uiw})
+SELECT a.user_id, p.product_id, COALESCE(w.weight, 0) AS weight
+FROM (SELECT DISTINCT user_id FROM w) a CROSS JOIN products p
+LEFT JOIN w ON w.user_id = a.user_id AND w.product_id = p.product_id
+""".format(uiw=USER_ITEM_WEIGHTS_SQL)

@@ -38,6 +38,7 @@ from basketry.config import (BRAND_AFFINITY, CATEGORY_AFFINITY, DECAY_RATE, NOVE
 from basketry.functions.expressions import score_key
 from basketry.operators.events import affinity_from_decayed, recent_interactions, time_decay
 from basketry.operators.ranking import dense_positions, first_free_ranks, rank_within
+from basketry.session import materialize
 
 INITIAL_PREFIX = 64
 
@@ -65,9 +66,8 @@ def catalog_layout(products: DataFrame) -> CatalogLayout:
               .drop("_c", "_b")
     placed = placed.withColumn(
         "cell_rank", F.row_number().over(Window.partitionBy("cell_id").orderBy("product_id")))
-    placed = dense_positions(placed, ["product_id"], out="gpos", base=1)
-    placed = placed.persist()
-    cells = cells.persist()
+    placed = materialize(dense_positions(placed, ["product_id"], out="gpos", base=1))
+    cells = materialize(cells)
     size = placed.count()
     return CatalogLayout(placed, cells, size)
 
@@ -118,6 +118,8 @@ def best_free_products(layout: CatalogLayout, cells: DataFrame, base: DataFrame,
     product scores the user's ``base``. Ties go to the lower product id.
     """
     ex = _excluded_in_layout(layout, exclude)
+    if ex is not None:
+        ex = materialize(ex)
     rel = cells
     if ex is not None:
         ex_count = ex.groupBy("user_id", "cell_id").agg(F.count(F.lit(1)).alias("_x"))
@@ -133,7 +135,7 @@ def best_free_products(layout: CatalogLayout, cells: DataFrame, base: DataFrame,
     cutoff = (rel.where(F.col("_cum") - take < k).groupBy("user_id")
               .agg(F.min(score_key("raw")).alias("_cut")))
     kept = rel.join(cutoff, "user_id").where(score_key("raw") >= F.col("_cut"))
-    needs = kept.select("user_id", "cell_id", "raw", F.lit(k).alias("need"), "size")
+    needs = materialize(kept.select("user_id", "cell_id", "raw", F.lit(k).alias("need"), "size"))
     excluded = (ex.select("user_id", "cell_id", F.col("cell_rank").alias("rank"))
                 if ex is not None else None)
     slots = first_free_ranks(needs, excluded, ["user_id", "cell_id"])
@@ -144,7 +146,7 @@ def best_free_products(layout: CatalogLayout, cells: DataFrame, base: DataFrame,
     default = _best_default(layout, cells, base, ex, k)
     ranked = rank_within(from_cells.unionByName(default), ["user_id"],
                          [score_key("raw").desc(), F.col("product_id")], k)
-    return ranked.select("user_id", "product_id", "raw")
+    return materialize(ranked.select("user_id", "product_id", "raw"))
 
 
 def lowest_free_products(layout: CatalogLayout, pending: DataFrame, blocked, k_col: str = "need"
@@ -176,8 +178,8 @@ def lowest_free_products(layout: CatalogLayout, pending: DataFrame, blocked, k_c
         satisfied = (counts.join(pending.select("user_id", k_col), "user_id")
                      .where(F.col("_n") >= F.col(k_col)).select("user_id"))
         done = got.join(satisfied, "user_id", "left_semi")
-        found = done if found is None else found.unionByName(done)
-        pending = pending.join(satisfied, "user_id", "left_anti").persist()
+        found = materialize(done if found is None else found.unionByName(done))
+        pending = materialize(pending.join(satisfied, "user_id", "left_anti"))
         if pending.isEmpty():
             break
         prefix *= 2
@@ -196,7 +198,7 @@ def _best_default(layout: CatalogLayout, cells: DataFrame, base: DataFrame,
             rows = rows.unionByName(ex.where(F.col("gpos") <= m).select("user_id", "gpos"))
         return rows
 
-    pending = base.select("user_id", F.col("base").alias("raw"), F.lit(k).alias("need"))
+    pending = materialize(base.select("user_id", F.col("base").alias("raw"), F.lit(k).alias("need")))
     return lowest_free_products(layout, pending, blocked).select("user_id", "product_id", "raw")
 
 
@@ -219,9 +221,9 @@ def recency_candidates(layout: CatalogLayout, affinity: DataFrame, users: DataFr
             .join(counts, "user_id", "left")
             .select("user_id", (F.lit(OTHER_CATEGORY_TERM) * F.coalesce("n_cat", F.lit(0))
                                 + F.lit(OTHER_BRAND_TERM) * F.coalesce("n_brand", F.lit(0))
-                                + F.lit(PRODUCT_TERM + NOVELTY_BONUS)).alias("base"))
-            .persist())
-    cells = relevant_cells(layout, cat, brand, base).persist()
+                                + F.lit(PRODUCT_TERM + NOVELTY_BONUS)).alias("base")))
+    base = materialize(base)
+    cells = materialize(relevant_cells(layout, cat, brand, base))
     best = best_free_products(layout, cells, base, exclude, k)
     top = catalog_max(layout, cells, base)
     return best.join(top, "user_id").select("user_id", "product_id",
@@ -252,9 +254,9 @@ def recency_scores_novelty(layout: CatalogLayout, interactions: DataFrame, produ
     base = (users.join(counts, "user_id", "left")
             .select("user_id", (F.lit(OTHER_CATEGORY_TERM) * F.coalesce("n_cat", F.lit(0))
                                 + F.lit(OTHER_BRAND_TERM) * F.coalesce("n_brand", F.lit(0))
-                                + F.lit(PRODUCT_TERM + NOVELTY_BONUS)).alias("base"))
-            .persist())
-    cells = relevant_cells(layout, cat, brand, base).persist()
+                                + F.lit(PRODUCT_TERM + NOVELTY_BONUS)).alias("base")))
+    base = materialize(base)
+    cells = materialize(relevant_cells(layout, cat, brand, base))
     untouched_best = best_free_products(layout, cells, base, touched, k)
     # Touched catalog products: their cell's score without the bonus.
     touched_scored = (touched.join(layout.products.select("product_id", "cell_id"), "product_id")
@@ -281,3 +283,67 @@ def recency_scores_novelty(layout: CatalogLayout, interactions: DataFrame, produ
               .select("user_id", "product_id", (F.col("raw") / F.col("max_raw")).alias("score")))
     ranked = rank_within(scores, ["user_id"], [score_key("score").desc(), F.col("product_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int"), "product_id", "score")
+
+
+def _recency_sql(users_sql: str, aff_sql: str, novelty: bool, touched_sql: str | None = None) -> str:
+    """Dense statement of the recency score over users x catalog (a check, not a plan)."""
+    bonus = ("CASE WHEN t.product_id IS NULL THEN 0.2 ELSE 0 END" if novelty else "0.2")
+    touched_join = (f"LEFT JOIN ({touched_sql}) t ON t.user_id = g.user_id AND t.product_id = g.product_id"
+                    if novelty else "")
+    return f"""
+WITH u AS ({users_sql}), aff AS ({aff_sql}),
+cnt AS (SELECT user_id, COUNT(*) FILTER (WHERE dimension = 'category') AS nc,
+               COUNT(*) FILTER (WHERE dimension = 'brand') AS nb FROM aff GROUP BY user_id),
+g AS (SELECT u.user_id, p.product_id, p.category, p.brand FROM u CROSS JOIN products p),
+raw AS (SELECT g.user_id, g.product_id,
+               0.30 * ln(1 + COALESCE(ac.weight, 0)) + 0.25 * ln(1 + COALESCE(ab.weight, 0))
+               + 0.10 * (COALESCE(c.nc, 0) - CASE WHEN ac.weight IS NULL THEN 0 ELSE 1 END)
+               + 0.065 * (COALESCE(c.nb, 0) - CASE WHEN ab.weight IS NULL THEN 0 ELSE 1 END)
+               + 0.065 + {bonus} AS raw
+        FROM g LEFT JOIN aff ac ON ac.user_id = g.user_id AND ac.dimension = 'category' AND ac.value = g.category
+        LEFT JOIN aff ab ON ab.user_id = g.user_id AND ab.dimension = 'brand' AND ab.value = g.brand
+        LEFT JOIN cnt c ON c.user_id = g.user_id {touched_join}),
+s AS (SELECT user_id, product_id, raw / MAX(raw) OVER (PARTITION BY user_id) AS score FROM raw)
+"""
+
+
+def _window_sql(seconds: int, decay: str) -> str:
+    factor = "(1 - exp(-0.05 * age))" if decay == "saturating" else "exp(-0.05 * age)"
+    return f"""
+WITH d AS (SELECT user_id, product_id,
+                  CASE interaction_type WHEN 'view' THEN 1 WHEN 'add_to_cart' THEN 3 WHEN 'purchase' THEN 5 ELSE 0 END
+                  * {factor} AS fw
+           FROM (SELECT *, (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(ts)) / 1e6 AS age FROM interactions
+                 WHERE user_id IS NOT NULL AND product_id IS NOT NULL
+                   AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+                   AND ts >= TIMESTAMPTZ '2024-04-01 00:00:00+00' - INTERVAL {seconds} SECOND)),
+j AS (SELECT d.user_id, d.fw, p.category, p.brand FROM d JOIN products p USING (product_id))
+SELECT user_id, 'category' AS dimension, category AS value, SUM(fw) AS weight FROM j WHERE category IS NOT NULL GROUP BY 1, 3
+UNION ALL SELECT user_id, 'brand', brand, SUM(fw) FROM j WHERE brand IS NOT NULL GROUP BY 1, 3
+"""
+
+
+WARM_USERS_SQL = """
+SELECT user_id FROM users WHERE user_id IN (
+  SELECT user_id FROM interactions WHERE user_id IS NOT NULL AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+  GROUP BY user_id HAVING MAX(ts) >= TIMESTAMPTZ '2024-04-01 00:00:00+00' - INTERVAL 30 DAY)
+"""
+
+RECENCY_SCORES_SQL = _recency_sql(WARM_USERS_SQL, _window_sql(30 * 86400, "saturating"), False) + """
+SELECT user_id, rank, product_id, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INTEGER) AS rank
+  FROM s) WHERE rank <= 20
+"""
+
+_NOVELTY_EVENTS = """
+SELECT DISTINCT user_id, product_id FROM interactions WHERE user_id IS NOT NULL AND product_id IS NOT NULL
+  AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND ts >= TIMESTAMPTZ '2024-04-01 00:00:00+00' - INTERVAL 180 SECOND
+"""
+
+RECENCY_SCORES_NOVELTY_SQL = _recency_sql(
+    f"SELECT DISTINCT user_id FROM ({_NOVELTY_EVENTS})", _window_sql(180, "exponential"), True,
+    _NOVELTY_EVENTS) + """
+SELECT user_id, rank, product_id, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INTEGER) AS rank
+  FROM s) WHERE rank <= 20
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry.config import DEFAULT_AS_OF, LIST_SIZE, NOVELTY_WINDOW, PER_STRATEGY
 from basketry.operators import cold_start, collaborative, events, hybrid, ranking, recency
 from basketry.plans.storage import table_location, write_table
-from basketry.session import configure
+from basketry.session import configure, materialize
 from basketry.sources.tables import ShopTables
 
 
@@ -43,7 +43,7 @@ class Recommender:
 
     @property
     def weights(self) -> DataFrame:
-        return self._get("weights", lambda: events.user_item_weights(self.interactions, self.as_of).persist())
+        return self._get("weights", lambda: materialize(events.user_item_weights(self.interactions, self.as_of)))
 
     @property
     def similarity(self) -> DataFrame:
@@ -52,12 +52,12 @@ class Recommender:
 
     @property
     def neighbors(self) -> DataFrame:
-        return self._get("neighbors", lambda: collaborative.user_neighbors(self.similarity).persist())
+        return self._get("neighbors", lambda: materialize(collaborative.user_neighbors(self.similarity)))
 
     @property
     def collab(self) -> DataFrame:
-        return self._get("collab", lambda: collaborative.collaborative_scores(
-            self.neighbors, self.weights, self.t.products).persist())
+        return self._get("collab", lambda: materialize(collaborative.collaborative_scores(
+            self.neighbors, self.weights, self.t.products)))
 
     @property
     def layout(self) -> recency.CatalogLayout:
@@ -65,18 +65,18 @@ class Recommender:
 
     @property
     def status(self) -> DataFrame:
-        return self._get("status", lambda: events.user_status(self._users(), self.interactions,
-                                                              self.as_of).persist())
+        return self._get("status", lambda: materialize(events.user_status(
+            self._users(), self.interactions, self.as_of)))
 
     @property
     def affinity(self) -> DataFrame:
-        return self._get("affinity", lambda: events.recent_affinity(
-            self.interactions, self.t.products, self.as_of).persist())
+        return self._get("affinity", lambda: materialize(events.recent_affinity(
+            self.interactions, self.t.products, self.as_of)))
 
     @property
     def cohort(self) -> DataFrame:
-        return self._get("cohort", lambda: cold_start.cohort_interactions(
-            self.t.users, self.interactions, self.t.products, self.as_of))
+        return self._get("cohort", lambda: materialize(cold_start.cohort_interactions(
+            self.t.users, self.interactions, self.t.products, self.as_of)))
 
     def _users(self) -> DataFrame:
         users = self.t.users
@@ -87,7 +87,7 @@ class Recommender:
     def location_lists(self, n_items: int = LIST_SIZE) -> DataFrame:
         shares = cold_start.location_category_share(self.cohort)
         quotas = cold_start.category_quotas(shares, n_items)
-        return cold_start.demographic_recs(self.cohort, quotas)
+        return materialize(cold_start.demographic_recs(self.cohort, quotas))
 
     def warm(self) -> DataFrame:
         return self.status.where(F.col("status") == "warm").select("user_id")

@@ -18,6 +18,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative jobs build long plans; keep their printed form bounded.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 
@@ -64,3 +66,14 @@ def scoped(root: str, name: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(root, tag, name)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used for intermediate results that several later steps read: the plan
+    after it starts from stored files (a lost executor costs a re-read, not
+    a recomputation of everything before) and plans stay small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
