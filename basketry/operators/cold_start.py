@@ -251,10 +251,16 @@ def product_boosts(layout: CatalogLayout, pairs: DataFrame, cat_boost: DataFrame
                    brand_boost: DataFrame) -> DataFrame:
     """Category plus brand boost of specific (location, product_id) pairs."""
     p = pairs.join(layout.products.select("product_id", "category", "brand"), "product_id")
-    return (p.join(cat_boost.withColumnRenamed("boost", "_cb"), ["location", "category"], "left")
-            .join(brand_boost.withColumnRenamed("boost", "_bb"), ["location", "brand"], "left")
-            .withColumn("boost", F.coalesce("_cb", F.lit(0.0)) + F.coalesce("_bb", F.lit(0.0)))
-            .drop("_cb", "_bb", "category", "brand"))
+    return (p.join(cat_boost.withColumnRenamed("boost", "cat_boost"), ["location", "category"], "left")
+            .join(brand_boost.withColumnRenamed("boost", "brand_boost"), ["location", "brand"], "left")
+            .fillna(0.0, ["cat_boost", "brand_boost"])
+            .drop("category", "brand"))
+
+
+def boosted_value(v) -> Column:
+    """v, then the category boost, then the brand boost, added in the order the
+    passes apply them, so the top product's value equals the final maximum."""
+    return (v + F.col("cat_boost")) + F.col("brand_boost")
 
 
 def demographic_scores(cohort: DataFrame, layout: CatalogLayout, n_items: int = LIST_SIZE,
@@ -264,7 +270,7 @@ def demographic_scores(cohort: DataFrame, layout: CatalogLayout, n_items: int =
     scale = F.when(F.col("M") > 0, F.lit(1.0) / F.col("M")).otherwise(F.lit(1.0))
     segments = final.select(F.col("location").alias("segment"), "location", scale.alias("scale"))
     touched = (product_boosts(layout, v, cat_boost, brand_boost).join(segments, "location")
-               .select("segment", "product_id", ((F.col("v") + F.col("boost")) * F.col("scale")).alias("raw")))
+               .select("segment", "product_id", (boosted_value(F.col("v")) * F.col("scale")).alias("raw")))
     top = boosted_top(layout, segments, touched, cat_boost, brand_boost, k)
     ranked = rank_within(top, ["segment"], [score_key("raw").desc(), F.col("product_id")], k)
     return ranked.select(F.col("segment").alias("location"), F.col("rank").cast("int"), "product_id",
@@ -368,7 +374,7 @@ def cold_start_blend(cold_users: DataFrame, users: DataFrame, user_context: Data
     # No cohort events (or no home location): the location part is 0 everywhere.
     scale = (F.when(F.col("M").isNull(), F.lit(0.0))
              .when(F.col("M") > 0, F.lit(0.7) / F.col("M")).otherwise(F.lit(0.7)))
-    seg = seg.join(final, "location", "left").select("segment", *seg_cols, scale.alias("scale")).persist()
+    seg = seg.join(final, "location", "left").select("segment", *seg_cols, "M", scale.alias("scale")).persist()
     # Context part: the segment's context vector, or catalog popularity.
     vec = context_vectors(event_context, interactions, products, as_of)
     sc = seg.where(F.col("basis") == "context")
@@ -382,11 +388,13 @@ def cold_start_blend(cold_users: DataFrame, users: DataFrame, user_context: Data
     # Location part on the products that are scored individually.
     d_touched = v.join(seg.select("segment", "location"), "location").select("segment", "location", "product_id")
     pairs = (c_all.select("segment", "product_id").unionByName(d_touched.select("segment", "product_id"))
-             .distinct().join(seg.select("segment", "location", "scale"), "segment"))
+             .distinct().join(seg.select("segment", "location", "M"), "segment"))
     boosted = product_boosts(layout, pairs.where(F.col("location").isNotNull()), cat_boost, brand_boost)
+    total = boosted_value(F.coalesce("v", F.lit(0.0)))
     d_val = (boosted.join(v, ["location", "product_id"], "left")
              .select("segment", "product_id",
-                     ((F.coalesce("v", F.lit(0.0)) + F.col("boost")) * F.col("scale") / F.lit(0.7)).alias("d")))
+                     F.when(F.col("M").isNull(), F.lit(0.0)).when(F.col("M") > 0, total / F.col("M"))
+                      .otherwise(total).alias("d")))
     individual = (pairs.select("segment", "product_id")
                   .join(products.select("product_id"), "product_id", "left_semi")
                   .join(d_val, ["segment", "product_id"], "left")

@@ -143,7 +143,13 @@ def best_free_products(layout: CatalogLayout, cells: DataFrame, base: DataFrame,
                   .join(layout.products.select("cell_id", F.col("cell_rank").alias("position"), "product_id"),
                         ["cell_id", "position"])
                   .select("user_id", "product_id", "raw"))
-    default = _best_default(layout, cells, base, ex, k)
+    # Products outside the relevant cells all score the user's base. They can
+    # only enter the list when fewer than k free products score above it.
+    above = (rel.join(base, "user_id").where(score_key("raw") > score_key("base"))
+             .groupBy("user_id").agg(F.sum(take).alias("_covered"))
+             .where(F.col("_covered") >= k).select("user_id"))
+    needy = base.join(above, "user_id", "left_anti")
+    default = _best_default(layout, cells, needy, ex, k)
     ranked = rank_within(from_cells.unionByName(default), ["user_id"],
                          [score_key("raw").desc(), F.col("product_id")], k)
     return materialize(ranked.select("user_id", "product_id", "raw"))
@@ -162,16 +168,16 @@ def lowest_free_products(layout: CatalogLayout, pending: DataFrame, blocked, k_c
     """
     products = layout.products.select("product_id", "gpos")
     found = None
-    need_max = pending.agg(F.max(k_col)).first()[0] or 0
-    prefix = max(INITIAL_PREFIX, 2 * int(need_max))
+    need_max = pending.agg(F.max(k_col)).first()[0]
+    prefix = max(INITIAL_PREFIX, 2 * int(need_max or 0))
     while True:
-        m = min(prefix, layout.size)
+        m = min(prefix, layout.size) if need_max is not None else 0
         needs = pending.select("user_id", F.col(k_col).alias("need"), F.lit(m).alias("size"))
         slots = first_free_ranks(needs, blocked(m).withColumnRenamed("gpos", "rank"), ["user_id"])
         got = (slots.join(products, slots.position == products.gpos)
                .join(pending.drop(k_col), "user_id")
                .drop("position", "gpos"))
-        if m >= layout.size:
+        if m >= layout.size or need_max is None:
             found = got if found is None else found.unionByName(got)
             break
         counts = slots.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
