@@ -76,4 +76,8 @@ def materialize(df):
     a recomputation of everything before) and plans stay small.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute the rows twice.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
