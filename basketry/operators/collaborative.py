@@ -102,6 +102,15 @@ def collaborative_scores(neighbors: DataFrame, weights: DataFrame, products: Dat
     return max_normalize(raw, value="raw", out="score").select("user_id", "product_id", "score")
 
 
+def collaborative_top(neighbors: DataFrame, weights: DataFrame, products: DataFrame, k: int,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Only each user's k best collaborative scores (same values as
+    ``collaborative_scores``), without storing the full score table."""
+    scores = collaborative_scores(neighbors, weights, products, hot_rows)
+    ranked = rank_within(scores, ["user_id"], [score_key("score").desc(), F.col("product_id")], k)
+    return ranked.select("user_id", "product_id", "score")
+
+
 USER_SIMILARITY_SQL = """
 WITH w AS ({uiw}),
 n AS (SELECT user_id, SUM(weight * weight) AS sq FROM w GROUP BY user_id),

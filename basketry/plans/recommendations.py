@@ -59,6 +59,10 @@ class Recommender:
         return self._get("collab", lambda: materialize(collaborative.collaborative_scores(
             self.neighbors, self.weights, self.t.products)))
 
+    def collab_top(self, k: int) -> DataFrame:
+        return self._get(f"collab_top{k}", lambda: materialize(collaborative.collaborative_top(
+            self.neighbors, self.weights, self.t.products, k)))
+
     @property
     def layout(self) -> recency.CatalogLayout:
         return self._get("layout", lambda: recency.catalog_layout(self.t.products))
@@ -98,7 +102,11 @@ class Recommender:
     def recommend(self, k: int = LIST_SIZE, per_strategy: int = PER_STRATEGY,
                   unseen: bool = False) -> DataFrame:
         seen = events.seen_pairs(self.interactions, self.as_of) if unseen else None
-        return hybrid.recommend(self.status, self.t.users, self.layout, self.collab, self.affinity,
+        # Without seen items removed, every pick comes from a user's best
+        # max(per_strategy, k) collaborative scores; short users have all
+        # their positive scores in that list.
+        collab = self.collab if unseen else self.collab_top(max(per_strategy, k))
+        return hybrid.recommend(self.status, self.t.users, self.layout, collab, self.affinity,
                                 self.location_lists(k), self.t.products, per_strategy, k, seen)
 
 
@@ -229,7 +237,7 @@ def cold_start_blend_job(spark, data_dir, k: int = LIST_SIZE, as_of=DEFAULT_AS_O
 def hybrid_recs_job(spark, data_dir, per_strategy: int = PER_STRATEGY, k: int = LIST_SIZE,
                     as_of=DEFAULT_AS_OF) -> DataFrame:
     r = Recommender(spark, data_dir, as_of)
-    return hybrid.hybrid_recs(r.layout, r.collab, r.affinity, r.warm(), per_strategy, k)
+    return hybrid.hybrid_recs(r.layout, r.collab_top(per_strategy), r.affinity, r.warm(), per_strategy, k)
 
 
 def recommend_job(spark, data_dir, k: int = LIST_SIZE, as_of=DEFAULT_AS_OF) -> DataFrame:
