@@ -72,9 +72,13 @@ def user_similarity(weights: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
             .select("user_id", "other_user_id",
                     (F.col("dot") / F.sqrt(F.col("sq").cast("double") * F.col("sq2").cast("double")))
                     .alias("similarity")))
-    mirror = half.select(F.col("other_user_id").alias("user_id"),
-                         F.col("user_id").alias("other_user_id"), "similarity")
-    return half.unionByName(mirror)
+    # Both orientations from one pass: a union with a mirrored copy would run
+    # the pair join twice.
+    both = F.explode(F.array(
+        F.struct(F.col("user_id").alias("u"), F.col("other_user_id").alias("v"), "similarity"),
+        F.struct(F.col("other_user_id").alias("u"), F.col("user_id").alias("v"), "similarity")))
+    return half.select(both.alias("p")).select(F.col("p.u").alias("user_id"), F.col("p.v").alias("other_user_id"),
+                                               F.col("p.similarity").alias("similarity"))
 
 
 def user_neighbors(similarity: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
