@@ -1,4 +1,4 @@
-"""Defaults shared by the operators: reference time, weights, windows, list sizes."""
+"""Defaults shared by the operators: scoring time, weights, windows, list sizes."""
 
 from __future__ import annotations
 
