@@ -20,6 +20,7 @@ from basketry.functions.expressions import mapped_weight, score_key
 from basketry.operators.events import popularity_scores, scored_events
 from basketry.operators.ranking import rank_within
 from basketry.operators.recency import CatalogLayout, best_free_products
+from basketry.session import materialize
 
 CONTEXT_KEYS = ("time_of_day", "device", "location")
 
@@ -177,8 +178,8 @@ def boosted_location_parts(cohort: DataFrame, layout: CatalogLayout, n_items: in
     """
     v = (cohort.groupBy("location", "product_id")
          .agg(F.sum(mapped_weight("interaction_type", EVENT_WEIGHTS)).cast("double").alias("v"))
-         .join(layout.products.select("product_id", "category", "brand", "cell_id"), "product_id")
-         .persist())
+         .join(layout.products.select("product_id", "category", "brand", "cell_id"), "product_id"))
+    v = materialize(v)
     popular = rank_within(v, ["location"], [F.col("v").desc(), F.col("product_id")], n_items, "_ord")
     m0 = v.groupBy("location").agg(F.greatest(F.max("v"), F.lit(0.0)).alias("M"))
     # Category pass: groups are the categories of popular products, by first appearance.
@@ -210,7 +211,9 @@ def boosted_location_parts(cohort: DataFrame, layout: CatalogLayout, n_items: in
     brand_boost, m2 = _fold_boosts(brand_groups, m1, "location", "brand")
     final = m1.select("location", F.col("M").alias("_m1")).join(m2, "location", "left") \
         .select("location", F.coalesce("M", "_m1").alias("M"))
-    return v.select("location", "product_id", "v"), cat_boost, brand_boost, final
+    # Small per-location results that every later step reads: stored once.
+    return (materialize(v.select("location", "product_id", "v")), materialize(cat_boost),
+            materialize(brand_boost), materialize(final))
 
 
 def _as_user_key(df: DataFrame, key: str) -> DataFrame:
@@ -240,7 +243,8 @@ def boosted_top(layout: CatalogLayout, segments: DataFrame, individual: DataFram
     by_brand = brand.join(cells.drop("category"), "brand").select("user_id", "cell_id", "size",
                                                                     F.lit(0.0).alias("a"), "b")
     rel = (by_cat.unionByName(by_brand).groupBy("user_id", "cell_id")
-           .agg(F.max("size").alias("size"), (F.sum("a") + F.sum("b")).alias("raw"))).persist()
+           .agg(F.max("size").alias("size"), (F.sum("a") + F.sum("b")).alias("raw")))
+    rel = materialize(rel)
     ind = individual.select(F.col("segment").alias("user_id"), "product_id", "raw")
     rest = best_free_products(layout, rel, base, ind.select("user_id", "product_id"), k)
     ranked = rank_within(rest.unionByName(ind), ["user_id"], [score_key("raw").desc(), F.col("product_id")], k)
@@ -374,7 +378,7 @@ def cold_start_blend(cold_users: DataFrame, users: DataFrame, user_context: Data
     # No cohort events (or no home location): the location part is 0 everywhere.
     scale = (F.when(F.col("M").isNull(), F.lit(0.0))
              .when(F.col("M") > 0, F.lit(0.7) / F.col("M")).otherwise(F.lit(0.7)))
-    seg = seg.join(final, "location", "left").select("segment", *seg_cols, "M", scale.alias("scale")).persist()
+    seg = materialize(seg.join(final, "location", "left").select("segment", *seg_cols, "M", scale.alias("scale")))
     # Context part: the segment's context vector, or catalog popularity.
     vec = context_vectors(event_context, interactions, products, as_of)
     sc = seg.where(F.col("basis") == "context")
@@ -401,6 +405,7 @@ def cold_start_blend(cold_users: DataFrame, users: DataFrame, user_context: Data
                   .join(c_all, ["segment", "product_id"], "left")
                   .select("segment", "product_id", F.coalesce("d", F.lit(0.0)).alias("d"),
                           F.coalesce("c", F.lit(0.0)).alias("c")))
+    individual = materialize(individual)
     ind_scored = individual.select("segment", "product_id",
                                    (F.lit(0.7) * F.col("d") + F.lit(0.3) * F.col("c")).alias("raw"))
     top = boosted_top(layout, seg.select("segment", "location", "scale"), ind_scored,
