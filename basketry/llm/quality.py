@@ -174,7 +174,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
 def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
     whole = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_body"))
-    return _judged(whole, "_body", fit(docs, labels, id_column, text)).where("kept").select("_row.*")
+    # The row number keeps the filter above the statistics. Moved below, it would compute
+    # them again for every word.
+    judged = _judged(whole, "_body", fit(docs, labels, id_column, text)).withColumn("_n", F.monotonically_increasing_id())
+    return judged.where("kept AND _n >= 0").select("_row.*")
 
 
 def _judged(docs: DataFrame, text: str, rules: list[Rule]) -> DataFrame:
