@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Encoded words that a Python worker remembers, and how many new ones it encodes at once.
-MEMORY_WORDS, ROW_WORDS = 600_000, 2_000
+MEMORY_WORDS, ROW_WORDS = 300_000, 2_000
+# Characters of text that are cut into words at a time.
+SLICE_CHARS = 1 << 21
 
 _codecs: dict[bytes, "Codec"] = {}
 
@@ -57,8 +59,19 @@ class Codec:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one row, and where each text's ids begin and end.
 
-        Words repeat a lot, so each distinct one is encoded once while it is remembered.
+        Texts are taken in slices, so memory follows the slice and not the batch.
         """
+        parts: list[bytes] = []
+        begin = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= SLICE_CHARS or end == len(texts):
+                parts += self._encode_slice(texts[begin:end])
+                begin, size = end, 0
+        return np.frombuffer(b"".join(parts), "<i4"), np.cumsum([0, *(len(p) // 4 for p in parts)])
+
+    def _encode_slice(self, texts: list[str]) -> list[bytes]:
+        """Words repeat a lot, so each distinct one is encoded once while it is remembered."""
         cut = [t.split(" ") for t in texts]
         new = {w for first, *rest in cut for w in rest}.difference(self.memory)
         if len(self.memory) + len(new) > MEMORY_WORDS:
@@ -74,7 +87,7 @@ class Codec:
                 parts.append(self._ids(first) + known)
             except KeyError:  # white space next to a space: only the whole text is sure
                 parts.append(self._ids(text))
-        return np.frombuffer(b"".join(parts), "<i4"), np.cumsum([0, *(len(p) // 4 for p in parts)])
+        return parts
 
     def _ids(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids if text else []
@@ -148,7 +161,7 @@ def decoded_bytes(ids: Column, ranks: bytes) -> Column:
     def decoded(rows: pa.Array) -> pa.Array:
         codec = _codec(ranks)
         values, ends = _flat(rows)
-        return pa.array([codec.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decoded(ids)
 
@@ -159,13 +172,13 @@ def ids_text(ids: Column) -> Column:
     @F.arrow_udf("string")
     def joined(rows: pa.Array) -> pa.Array:
         values, ends = _flat(rows)
-        digits = list(map(str, range(max(values, default=0) + 1)))
-        return pa.array([",".join([digits[i] for i in values[a:b]]) for a, b in zip(ends, ends[1:])], pa.string())
+        digits = list(map(str, range(int(values.max(initial=0)) + 1)))
+        return pa.array([",".join([digits[i] for i in values[a:b].tolist()]) for a, b in zip(ends, ends[1:])], pa.string())
 
     return joined(ids)
 
 
-def _flat(rows: pa.Array) -> tuple[list[int], list[int]]:
-    """All values of a list column in one list, and where each row's begin and end."""
+def _flat(rows: pa.Array) -> tuple[np.ndarray, list[int]]:
+    """All values of a list column in one array, and where each row's begin and end."""
     lengths = np.nan_to_num(rows.value_lengths().to_numpy(zero_copy_only=False)).astype("i8")
-    return rows.flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum([0, *lengths]).tolist()
+    return rows.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *lengths]).tolist()
