@@ -148,7 +148,8 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", out: str = "ids", of
         return pa.array([_codec(ranks).offsets(t or "") for t in texts.to_pylist()], kind)
 
     source = F.col(text)
-    added = {out: encoded(source)}
+    # Called non-deterministic so that Spark encodes once, however often the ids are used.
+    added = {out: encoded.asNondeterministic()(source)}
     if offsets:
         added[f"{out}_offsets"] = located(source)
     return df.withColumns(added)
