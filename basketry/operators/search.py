@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.expressions import tokens
+from basketry.operators.ranking import dense_positions
 
 TEXT_FIELDS = ("product_name", "description", "category", "brand")
 LISTING = ("product_id", "product_name", "category", "brand", "price")
@@ -75,55 +76,78 @@ SELECT product_id, CAST(COUNT(DISTINCT d.t) AS INTEGER) AS matched_terms FROM d
 """
 
 
+def word_forms(toks: Column) -> Column:
+    """Singular and plural alike: a token of four or more characters ending in s, but not
+    ss, loses that s."""
+    return F.transform(toks, lambda t: F.regexp_replace(t, "^(...*[^s])s$", "$1"))
+
+
 def parse_query(query: str) -> tuple[list[str], list[str], list[str]]:
-    """Split a search string into optional terms, ``-excluded`` terms and
-    ``"quoted phrases"`` (each phrase must appear as consecutive tokens)."""
-    phrases = re.findall(r'"([^"]*)"', query)
-    rest = re.sub(r'"[^"]*"', " ", query)
-    words = rest.split()
-    excluded = [w[1:] for w in words if w.startswith("-") and len(w) > 1]
-    optional = [w for w in words if not w.startswith("-")]
+    """Split a search string into optional terms, what a minus excludes (a word or a
+    quoted phrase), and required ``"quoted phrases"``."""
+    optional, excluded, phrases = [], [], []
+    for minus, phrase, word in re.findall(r'(-?)(?:"([^"]*)"|([^\s"]+))', query):
+        if minus:
+            excluded.append(phrase or word)
+        elif word:
+            optional.append(word)
+        else:
+            phrases.append(phrase)
     return optional, excluded, phrases
 
 
+def bm25(docs: DataFrame, terms: Column) -> DataFrame:
+    """BM25 score of each of ``docs`` (product_id, toks) that has one of the query's terms."""
+    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avg_len"))
+    n_docs, avg_len = stats.first()
+    postings = (docs.select("product_id", F.size("toks").alias("len"),
+                            F.explode(F.array_intersect(F.array_distinct("toks"), terms)).alias("term"), "toks")
+                .select("product_id", "len", "term",
+                        F.size(F.filter("toks", lambda t: t == F.col("term"))).alias("tf")))
+    scored = postings.join(postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "term")
+    idf = F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") + BM25_K1 * (F.lit(1 - BM25_B) + BM25_B * F.col("len") / F.lit(avg_len))
+    return scored.groupBy("product_id").agg(F.sum(idf * F.col("tf") * (BM25_K1 + 1) / norm).alias("score"))
+
+
 def search_products(products: DataFrame, query: str = "red widget", category: str | None = None,
                     brand: str | None = None) -> DataFrame:
     """Keyword search ranked by BM25 over name, description, category and brand,
     ANDed with the exact filters; ordered by score descending, no limit.
 
-    Any optional term matches; ``-term`` excludes; a quoted phrase is required.
-    Document frequencies come from a postings relation of only the query's
-    terms, so the catalog text is scanned once and never shipped whole.
-    An empty query returns the filtered catalog unranked.
+    Any optional term matches; ``-term`` and ``-"a phrase"`` exclude; a quoted phrase is
+    required. Singular and plural match each other. Without a term to look for, all
+    products that pass the filters and exclusions come back, with a null score.
     """
     listing = filter_products(products, category, brand).select("product_id")
     optional, excluded, phrases = parse_query(query)
-    if not optional and not phrases:
-        return (products.join(listing, "product_id", "left_semi")
-                .select(*LISTING, F.lit(None).cast("double").alias("score")))
-    docs = products.select("product_id", product_tokens(products).alias("toks"))
-    q_terms = F.array_distinct(F.concat(*[tokens(F.lit(t)) for t in optional + phrases]))
-    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avg_len"))
-    postings = (docs.select("product_id", F.size("toks").alias("len"),
-                            F.explode(F.array_intersect(F.array_distinct("toks"), q_terms)).alias("term"),
-                            "toks")
-                .select("product_id", "len", "term",
-                        F.size(F.filter("toks", lambda t: t == F.col("term"))).alias("tf")))
-    dfreq = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    scored = postings.join(dfreq, "term")
-    n_docs = stats.select("n_docs").scalar()
-    avg_len = stats.select("avg_len").scalar()
-    idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
-    norm = F.col("tf") + F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("len") / avg_len)
-    score = (scored.groupBy("product_id")
-             .agg(F.sum(idf * F.col("tf") * F.lit(BM25_K1 + 1) / norm).alias("score")))
+    docs = products.select("product_id", word_forms(product_tokens(products)).alias("toks"))
+    spaced = F.concat(F.lit(" "), F.array_join("toks", " "), F.lit(" "))
+
+    def has(phrase: str) -> Column:
+        return spaced.contains(F.concat(F.lit(" "), F.array_join(word_forms(tokens(F.lit(phrase))), " "), F.lit(" ")))
+
     keep = docs.join(listing, "product_id", "left_semi")
-    for word in excluded:
-        bad = F.array_distinct(tokens(F.lit(word)))
-        keep = keep.where(F.size(F.array_intersect("toks", bad)) == 0)
+    for phrase in excluded:
+        keep = keep.where(~has(phrase))
     for phrase in phrases:
-        ptoks = tokens(F.lit(phrase))
-        joined = F.concat(F.lit(" "), F.array_join("toks", " "), F.lit(" "))
-        keep = keep.where(joined.contains(F.concat(F.lit(" "), F.array_join(ptoks, " "), F.lit(" "))))
-    return (products.select(*LISTING).join(keep.select("product_id"), "product_id", "left_semi")
-            .join(score, "product_id").orderBy(F.col("score").desc(), F.col("product_id")))
+        keep = keep.where(has(phrase))
+    found = products.select(*LISTING).join(keep.select("product_id"), "product_id", "left_semi")
+    if not optional and not phrases:
+        return found.select("*", F.lit(None).cast("double").alias("score"))
+    terms = F.array_distinct(word_forms(F.concat(*[tokens(F.lit(t)) for t in optional + phrases])))
+    return found.join(bm25(docs, terms), "product_id").orderBy(F.col("score").desc(), F.col("product_id"))
+
+
+def search_products_ranked(products: DataFrame, query: str = "red widgets", category: str | None = None,
+                           brand: str | None = None) -> DataFrame:
+    """Products that share a word with the query, with their place from 1 by BM25.
+
+    Scores are rounded to nine decimals for the order; ties go to the lower product id.
+    Filters don't change the statistics behind the scores.
+    """
+    docs = products.select("product_id", word_forms(product_tokens(products)).alias("toks"))
+    listing = filter_products(products, category, brand).select("product_id")
+    scored = bm25(docs, F.array_distinct(word_forms(tokens(F.lit(query))))).join(listing, "product_id", "left_semi")
+    placed = dense_positions(scored.withColumn("_order", -F.round("score", 9)), ["_order", "product_id"], out="_place")
+    return placed.select("product_id", (F.col("_place") + 1).cast("int").alias("rank"), "score")

@@ -6,6 +6,8 @@ was stored."""
 
 from __future__ import annotations
 
+import re
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,8 +154,12 @@ def register_users_job(spark, data_dir) -> DataFrame:
     """Sign-ups as new shoppers, appended to the stored users table once;
     rejected requests are written with their reason."""
     t = _tables(spark, data_dir)
-    result = ingest.register_users(t.signups, t.users).persist()
     new_path = table_location(spark, data_dir, "registered_users")
+    earlier = read_if_present(spark, new_path)
+    users = t.users.select("user_id", "email")
+    if earlier is not None:  # of other batches; requests seen again get the same answer
+        users = users.union(earlier.join(t.signups, "request_id", "left_anti").select("user_id", "email"))
+    result = ingest.register_users(t.signups, users).persist()
     rejects_path = table_location(spark, data_dir, "rejected_signups")
     accepted = result.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = result.where(F.col("reject_reason").isNotNull()).select("request_id", "email", "reject_reason")
@@ -169,9 +175,10 @@ def sequence_ids_job(spark, data_dir) -> DataFrame:
 
 
 def surrogate_keys_job(spark, data_dir) -> DataFrame:
+    """Storage keys of all shoppers. The stored one-row table ``key_report`` says in
+    ``all_keys`` whether the ids of raw events have that form already."""
     t = _tables(spark, data_dir)
-    flag = ingest.event_ids_are_keys(t.raw_interactions).first()["all_keys"]
-    log.info("raw event user ids already 24-hex keys: %s", flag)
+    write_table(ingest.event_ids_are_keys(t.raw_interactions), table_location(spark, data_dir, "key_report"))
     return ingest.surrogate_keys(t.users)
 
 
@@ -183,8 +190,8 @@ def merge_user_item_weights_job(spark, data_dir, as_of=DEFAULT_AS_OF, buckets: i
     ledger of applied request ids makes a rerun change nothing.
     """
     t = _tables(spark, data_dir)
-    path = table_location(spark, data_dir, "user_item_weights")
-    ledger_path = table_location(spark, data_dir, "user_item_weights_applied")
+    path = table_location(spark, data_dir, _at("user_item_weights", as_of))
+    ledger_path = table_location(spark, data_dir, _at("user_item_weights_applied", as_of))
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
     stored = read_if_present(spark, path)
     if stored is None:
@@ -203,9 +210,7 @@ def merge_user_item_weights_job(spark, data_dir, as_of=DEFAULT_AS_OF, buckets: i
         merged = ingest.merge_weights(stored.join(touched, "bucket", "left_semi").drop("bucket"),
                                       delta.drop("bucket")).withColumn("bucket", bucket)
         merged = factorization._cut(merged)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
         batch.select("request_id").write.mode("append").parquet(ledger_path)
     return spark.read.parquet(path).select("user_id", "product_id", "weight")
 
@@ -242,6 +247,10 @@ def _enriched(spark, data_dir) -> DataFrame:
     return insights.enrich_interactions(t.interactions, t.event_context, t.users, t.products)
 
 
+def search_products_ranked_job(spark, data_dir, query="red widgets", category=None, brand=None) -> DataFrame:
+    return search.search_products_ranked(_tables(spark, data_dir).products, query, category, brand)
+
+
 def enrich_interactions_job(spark, data_dir) -> DataFrame:
     return _enriched(spark, data_dir)
 
@@ -286,15 +295,20 @@ def mf_train_steps_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return factorization.mf_train_steps(_tables(spark, data_dir).interactions, as_of)
 
 
+def _at(name: str, as_of) -> str:
+    """Name of a stored table that holds what was known at ``as_of``."""
+    return f"{name}_{re.sub('[^0-9]', '', str(as_of))}"
+
+
 def mf_train_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trained factors, stored as the ``factors`` table."""
     factors = factorization.mf_train(_tables(spark, data_dir).interactions, as_of)
-    return write_table(factors, table_location(spark, data_dir, "factors"))
+    return write_table(factors, table_location(spark, data_dir, _at("factors", as_of)))
 
 
 def trained_factors(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The stored factors of ``mf_train_job``, training them when absent."""
-    stored = read_if_present(spark, table_location(spark, data_dir, "factors"))
+    stored = read_if_present(spark, table_location(spark, data_dir, _at("factors", as_of)))
     return stored if stored is not None else mf_train_job(spark, data_dir, as_of)
 
 
@@ -313,7 +327,7 @@ def mf_update_job(spark, data_dir, cutoff=MF_UPDATE_CUTOFF, as_of=DEFAULT_AS_OF)
 def export_recommendations_json_job(spark, data_dir) -> DataFrame:
     """Shop-front JSON of every recommendation, also written as JSON-lines files."""
     out = reports.export_recommendations_json(Recommender(spark, data_dir).recommend())
-    out.write.mode("overwrite").json(table_location(spark, data_dir, "recommendations_json"))
+    out.select("json").write.mode("overwrite").text(table_location(spark, data_dir, "recommendations_json"))
     return out
 
 

@@ -23,7 +23,9 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
         df = reader.parquet(path)
         df.schema  # resolves the files now, so a missing path raises here
         return df
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

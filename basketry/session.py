@@ -64,7 +64,7 @@ def scoped(root: str, name: str, source: str) -> str:
     Keying by the input keeps runs over different data sets apart, while a
     rerun over the same input finds its earlier state (checkpoints, appends).
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:12]
     return os.path.join(root, tag, name)
 
 
