@@ -12,8 +12,8 @@ from basketry.session import checkpoint_root
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
-# Small tables of at most this many rows are sent whole to every executor.
-BROADCAST_ROWS = 200_000
+# Tables of a few numbers a row are, up to this many rows, sent whole to every executor.
+BROADCAST_ROWS = 500_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -103,19 +103,21 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge(table(spark, data_dir, "pages"), URL_RULES)
 
 
-def fingerprint_pairs(docs: DataFrame) -> DataFrame:
-    """Fingerprint texts and their edited versions, and compare them.
+def fingerprint_pairs(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Fingerprint documents and their edited versions, and compare them.
 
-    Expects ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the document to compare with.
+    ``docs`` has ``doc_id`` and ``text``; ``edits`` has ``doc_id``, ``edited_text`` and
+    ``next_id``, another document to compare with.
     """
     band = imatch.lexicon(docs)
-    prints = stored(docs.select(
-        "doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        imatch.fingerprint(F.col("text"), band).alias("fingerprint"),
+    own = stored(docs.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        imatch.fingerprint(F.col("text"), band).alias("fingerprint")))
+    changed = stored(edits.select(
+        "doc_id", "next_id", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         imatch.fingerprint(F.col("edited_text"), band).alias("edited_fingerprint")))
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
-    return prints.join(following, "next_id").select(
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
+    return own.join(changed, "doc_id").join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         imatch.likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"))
