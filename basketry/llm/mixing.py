@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry.llm.common import maybe_broadcast, stored
 
 # Documents of one source that are summed in one task.
-RANGE_ROWS = 100_000
+RANGE_ROWS = 10_000
 KEY = "shiftrightunsigned(xxhash64(CAST({seed} AS BIGINT), {id}, {text}), 1)"
 
 
