@@ -13,15 +13,22 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Encoded words that a Python worker remembers, and how many new ones it encodes at once.
 MEMORY_WORDS, ROW_WORDS = 300_000, 2_000
-# Characters of text that are cut into words at a time.
-SLICE_CHARS = 1 << 21
+# Bytes of text that are cut into words at a time.
+SLICE_BYTES = 1 << 18
 
 _codecs: dict[bytes, "Codec"] = {}
+_tokens: dict[bytes, dict[int, bytes]] = {}
+
+
+def _ranked(rank_file: bytes) -> dict[bytes, int]:
+    """The id of each token's bytes."""
+    return {base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines()) if t}
 
 
 def byte_characters() -> list[str]:
@@ -33,12 +40,12 @@ def byte_characters() -> list[str]:
 
 
 class Codec:
-    """A tokenizer built from a rank file, with its byte table for decoding."""
+    """A tokenizer built from a rank file."""
 
     def __init__(self, rank_file: bytes):
         from tokenizers import Tokenizer, models, pre_tokenizers
 
-        ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines()) if t}
+        ranks = _ranked(rank_file)
         letters = byte_characters()
         spell = {token: "".join(letters[b] for b in token) for token in ranks}
         merges = []
@@ -49,26 +56,26 @@ class Codec:
         model = models.BPE({spell[t]: i for t, i in ranks.items()}, merges, ignore_merges=True)
         self.tokenizer = Tokenizer(model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self.bytes_of = {i: t for t, i in ranks.items()}
         self.sizes = np.zeros(max(ranks.values()) + 1, "i8")
         self.sizes[list(ranks.values())] = list(map(len, ranks))
         # For a word after a space: its ids. A single space between two characters that
         # are not white space always starts a token, so these words stand alone.
         self.memory: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in one row, and where each text's ids begin and end.
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Token ids of each text; a null counts as empty.
 
-        Texts are taken in slices, so memory follows the slice and not the batch.
+        Texts are read and encoded in slices, so working memory follows the slice and
+        not the batch.
         """
-        parts: list[bytes] = []
-        begin = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= SLICE_CHARS or end == len(texts):
-                parts += self._encode_slice(texts[begin:end])
-                begin, size = end, 0
-        return np.frombuffer(b"".join(parts), "<i4"), np.cumsum([0, *(len(p) // 4 for p in parts)])
+        found, ends = bytearray(), [0]
+        slices = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        for begin, end in zip(cuts, cuts[1:]):
+            for ids in self._encode_slice([t or "" for t in texts[begin:end].to_pylist()]):
+                found += ids
+                ends.append(len(found) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, "<i4")))
 
     def _encode_slice(self, texts: list[str]) -> list[bytes]:
         """Words repeat a lot, so each distinct one is encoded once while it is remembered."""
@@ -110,11 +117,6 @@ class Codec:
         found = self.tokenizer.encode(text, add_special_tokens=False)
         return [{"start": a, "end": b} for a, b in found.offsets]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes of all tokens, joined before anything reads them as text, so
-        characters split over tokens come out whole."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 def _codec(rank_file: bytes) -> Codec:
     """One codec per worker and vocabulary."""
@@ -124,6 +126,13 @@ def _codec(rank_file: bytes) -> Codec:
     return _codecs[rank_file]
 
 
+def _bytes_of(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id: all that decoding needs, so it builds no tokenizer."""
+    if rank_file not in _tokens:
+        _tokens[rank_file] = {i: t for t, i in _ranked(rank_file).items()}
+    return _tokens[rank_file]
+
+
 def read_ranks(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -139,8 +148,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", out: str = "ids", of
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        flat, ends = _codec(ranks).encode([t or "" for t in texts.to_pylist()])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+        return _codec(ranks).encode(texts)
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def located(texts: pa.Array) -> pa.Array:
@@ -156,13 +164,17 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", out: str = "ids", of
 
 
 def decoded_bytes(ids: Column, ranks: bytes) -> Column:
-    """The bytes that token ids stand for; null ids give no bytes."""
+    """The bytes that token ids stand for; null ids give no bytes.
+
+    The bytes of all tokens are joined before anything reads them as text, so
+    characters split over tokens come out whole.
+    """
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        codec = _codec(ranks)
+        token = _bytes_of(ranks).__getitem__
         values, ends = _flat(rows)
-        return pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decoded(ids)
 
