@@ -44,12 +44,16 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(t).alias("_chars"),
         F.regexp_count(t, F.lit(r"[\x20\x09-\x0D]")).alias("_spaces"),
         F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
+    hashes = words.withColumn("_hashes", F.expr("""
+        transform(slice(_words, 1, greatest(size(_words) - 2, 0)),
+            (w, i) -> xxhash64(w, _words[i + 1], _words[i + 2]))"""))
     # Windows sorted by hash: equal ones are neighbours. Each keeps the place where it starts.
-    windows = words.withColumn("_windows", F.expr("""
-        array_sort(transform(slice(_words, 1, greatest(size(_words) - 2, 0)),
-            (w, i) -> struct(xxhash64(_words[i], _words[i + 1], _words[i + 2]) AS h, i AS i)))"""))
+    # Texts without equal windows, which are most, need no sorting.
+    windows = hashes.withColumn("_windows", F.expr("""
+        sort_array(transform(CASE WHEN size(array_distinct(_hashes)) < size(_hashes) THEN _hashes
+            ELSE slice(_hashes, 1, 0) END, (h, i) -> struct(h AS h, i AS i)))"""))
     starts = windows.withColumn("_starts", F.expr("""
-        array_sort(transform(filter(_windows, (w, j) ->
+        sort_array(transform(filter(_windows, (w, j) ->
             (j > 0 AND w.h = _windows[greatest(j - 1, 0)].h)
             OR (j < size(_windows) - 1 AND w.h = _windows[least(j + 1, size(_windows) - 1)].h)), w -> w.i))"""))
     repeated = F.expr("""
