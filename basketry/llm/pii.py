@@ -20,7 +20,7 @@ class Kind:
 
     ``hint`` is a cheap condition on text ``t`` without which nothing can match, and
     ``valid`` one on a match ``m``. A valid match scores ``score``, and 0.4 more if a word
-    of ``context`` stands within 40 characters before it; from 0.5 on it counts.
+    of ``context`` stands within 40 characters before or after it; from 0.5 on it counts.
     Patterns never go back over what they have read (possessive quantifiers, starts only
     where a run starts), so long runs of digits or letters take linear time.
     """
@@ -56,18 +56,29 @@ KINDS = (
          "left(m, 3) NOT IN ('000', '666') AND left(m, 1) <> '9'", 0.3, "ssn|social|security|identity"),
 )
 LISTED = 0.5
+NEAR = 40
 
 
 def _spans(kind: Kind) -> Column:
-    """All spans of one kind in column ``t``, given its matches and the text between them."""
+    """All spans of one kind in column ``t``, given its matches and the text between them.
+
+    ``near`` is the end of the text read so far. What follows a match is put together from
+    the next pieces, of which ``NEAR`` are always enough, since no match is empty.
+    """
+    after = f"""left(array_join(zip_with(slice(_between_{kind.name}, a.i + 2, {NEAR}), slice(_matches_{kind.name}, a.i + 2, {NEAR}),
+        (b, m) -> concat(left(b, {NEAR}), coalesce(m, ''))), ''), {NEAR})"""
     return F.expr(f"""
         filter(aggregate(zip_with(_between_{kind.name}, _matches_{kind.name}, (b, m) -> struct(b, m)),
-            struct(0 AS at, CAST(array() AS ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>) AS found),
+            struct(0 AS at, 0 AS i, '' AS near,
+                CAST(array() AS ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>) AS found),
             (a, x) -> struct(
                 a.at + length(x.b) + coalesce(length(x.m), 0) AS at,
+                a.i + 1 AS i,
+                right(concat(a.near, x.b, coalesce(x.m, '')), {NEAR}) AS near,
                 CASE WHEN x.m IS NULL OR NOT exists(array(x.m), m -> {kind.valid}) THEN a.found ELSE array_append(a.found, struct(
                     '{kind.name}' AS kind, a.at + length(x.b) AS start, a.at + length(x.b) + length(x.m) AS end,
-                    {kind.score}D + CASE WHEN lower(right(x.b, 40)) RLIKE '{kind.context}' THEN 0.4D ELSE 0D END AS score))
+                    {kind.score}D + CASE WHEN lower(right(concat(a.near, x.b), {NEAR})) RLIKE '{kind.context}'
+                        OR lower({after}) RLIKE '{kind.context}' THEN 0.4D ELSE 0D END AS score))
                 END AS found),
             a -> a.found), s -> s.score >= {LISTED}D)""")
 
