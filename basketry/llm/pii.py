@@ -39,6 +39,23 @@ DIGITS = "t RLIKE '[0-9]'"
 MOD_97 = """aggregate(split(concat(substring(replace(m, ' ', ''), 5), substring(replace(m, ' ', ''), 1, 4)), ''), 0,
     (r, c) -> CASE WHEN c = '' THEN r WHEN c <= '9' THEN (r * 10 + ascii(c) - 48) % 97
               ELSE (r * 100 + ascii(c) - 55) % 97 END) = 1"""
+# Characters of an IBAN by country, with those countries that use the form without being registered.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """An IBAN in one piece or in groups of four, as long as its country's are, so that it
+    never takes in the word after it."""
+    forms = (rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+             + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, countries in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          "contains(t, '@')", "true", 0.9, "mail|contact|write"),
@@ -50,8 +67,7 @@ KINDS = (
          0.8, "card|visa|mastercard|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "contains(t, '+')",
          "length(regexp_replace(m, '[^0-9]', '')) BETWEEN 8 AND 15", 0.6, "phone|tel|call|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         DIGITS, MOD_97, 0.9, "iban|account|bank"),
+    Kind("iban", _iban_pattern(), DIGITS, MOD_97, 0.9, "iban|account|bank"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", DIGITS,
          "left(m, 3) NOT IN ('000', '666') AND left(m, 1) <> '9'", 0.3, "ssn|social|security|identity"),
 )

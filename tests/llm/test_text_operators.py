@@ -87,7 +87,8 @@ PRIVATE = [
     "write to a.b@c-d.example.org, or x@y or q@w.e.r.t..", "a@b.com_c@d.com @ @x.y a@.b", "é👍 mail é@b.co 10.0.0.255 10.0.0.256",
     "1.2.3.4.5.6.7.8 001.02.3.4 0.0.0.0 1.2.3", "card 4111 1111 1111 1111 and 4111-1111-1111-1112, 4111  1111 1111 1111",
     "call +1 (555) 010-9999 or +44 20 7946 0958x +1 2 +", "iban GB82 WEST 1234 5698 7654 32. DE89370400440532013000 GB83WEST12345698765432",
-    "ssn 078-05-1120 but 078-05-1121", "078-05-1122, 078-05-1123 (SSN)", "078-05-1124" + " " * 40 + "ssn", "9" * 3000, "1" + ".1" * 3000, "a@b" + ".c" * 3000, "a" * 3000 + "@", "+1" + " (" * 3000,
+    "ssn 078-05-1120 but 078-05-1121", "078-05-1122, 078-05-1123 (SSN)", "078-05-1124" + " " * 40 + "ssn",
+    "AT611904300234573201 BIC BKAUATWW, BE68 5390 0754 7034 EUR 100, NO93 8601 1117 947 A1", "9" * 3000, "1" + ".1" * 3000, "a@b" + ".c" * 3000, "a" * 3000 + "@", "+1" + " (" * 3000,
 ]
 KINDS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -121,7 +122,8 @@ def test_personal_data_spans_and_redaction(spark, root):
                 pieces += [text[end:start], f"[{kind.upper()}]"]
             end = max(end, stop)
         assert (clean[r.doc_id] or "") == "".join(pieces) + text[end:]
-    assert sorted(more) == [("iban", "DE89370400440532013000"), ("iban", "GB82 WEST 1234 5698 7654 32"),
+    assert sorted(more) == [("iban", "AT611904300234573201"), ("iban", "BE68 5390 0754 7034"), ("iban", "DE89370400440532013000"),
+                            ("iban", "GB82 WEST 1234 5698 7654 32"), ("iban", "NO93 8601 1117 947"),
                             *(("national_id", f"078-05-112{i}") for i in range(4))]
 
 
