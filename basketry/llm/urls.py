@@ -7,12 +7,18 @@ Both are personalised PageRanks over one table of host links.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm import common
 from basketry.llm.common import maybe_broadcast, stored
 
-DAMPING, TURNS = 0.85, 8
+DAMPING = 0.85
+# Ranks are settled once no host's grows by more than this part of itself in at most so many turns.
+SETTLED, TURNS = 1e-6, 8
 # A rule's host and path, as in ``example.org/es/``, and its verdict.
 Rules = dict[str, str]
 
@@ -55,12 +61,30 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
+def _settled_here(flows: DataFrame, start: DataFrame) -> DataFrame:
+    """The ranks of ``propagate`` in one process, for tables small enough to broadcast: there
+    a turn takes far less time than a Spark job."""
+    links, seeds = flows.toArrow(), start.toArrow()
+    names = pa.chunked_array([*links["host"].chunks, *links["next"].chunks, *seeds["host"].chunks], pa.string()).unique()
+    host, following, seed = (pc.index_in(c, value_set=names).to_numpy() for c in (links["host"], links["next"], seeds["host"]))
+    found = {"host": names}
+    for kind in ("trust", "distrust"):
+        kept = (1 - DAMPING) * np.bincount(seed, seeds[kind].to_numpy(), len(names))
+        share = DAMPING * links[f"{kind}_share"].to_numpy()
+        before, rank = np.zeros(len(names)), kept
+        while (rank > (1 + SETTLED) * before).any():
+            before, rank = rank, kept + np.bincount(following, rank[host] * share, len(names))
+        found[kind] = pa.array(rank)
+    return flows.sparkSession.createDataFrame(pa.table(found))
+
+
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``trust`` and ``distrust`` of every host that links, is linked to, or is a seed.
 
     ``seeds`` gives each host's start values, which are scaled to add up to 1. In each turn a
     host passes on its trust to those it links to and its distrust to those that link to
-    it, in proportion to the links. Sums are combined before the shuffle.
+    it, in proportion to the links. Sums are combined before the shuffle. Ranks only grow, and
+    turns go on until all have settled, so every host that a seed leads to is reached.
     """
     links = stored(links)
     given = links.groupBy("source").agg(F.sum("n").alias("out"))
@@ -74,15 +98,22 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
                       F.greatest(F.coalesce(F.sum("distrust"), F.lit(0)), F.lit(1)).alias("distrust")).first()
     start = stored(seeds.select("host", (F.col("trust") / total.trust).alias("trust"),
                                 (F.col("distrust") / total.distrust).alias("distrust")))
-    ranks = start
+    kept = start.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"),
+                        ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
     hosts = flows.count()
-    for _ in range(TURNS):
-        passed = flows.join(maybe_broadcast(ranks, hosts), "host").select(
-            F.col("next").alias("host"), (DAMPING * F.col("trust") * F.col("trust_share")).alias("trust"),
-            (DAMPING * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
-        kept = start.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"),
-                            ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
-        ranks = stored(passed.union(kept).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
+    if hosts <= common.BROADCAST_ROWS:
+        return _settled_here(flows, start)
+    ranks, settled = kept, False
+    while not settled:
+        before = ranks.select("host", F.col("trust").alias("_trust"), F.col("distrust").alias("_distrust"))
+        for _ in range(TURNS):
+            passed = flows.join(maybe_broadcast(ranks, hosts), "host").select(
+                F.col("next").alias("host"), (DAMPING * F.col("trust") * F.col("trust_share")).alias("trust"),
+                (DAMPING * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
+            ranks = passed.union(kept).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        ranks = stored(ranks)
+        grown = [F.col(c) > (1 + SETTLED) * F.coalesce(f"_{c}", F.lit(0)) for c in ("trust", "distrust")]
+        settled = ranks.join(maybe_broadcast(before, hosts), "host", "left").where(grown[0] | grown[1]).isEmpty()
     return ranks
 
 

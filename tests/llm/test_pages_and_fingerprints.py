@@ -3,10 +3,11 @@
 import hashlib
 import os
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from basketry.llm import imatch, urls, warc
+from basketry.llm import common, imatch, urls, warc
 from tests.llm.odd_rows import SCHEMA, rows
 
 PAGE = "page_id long, url string, html string"
@@ -46,6 +47,27 @@ def test_urls_rules_and_links(spark):
     assert urls.judge(spark.createDataFrame([], PAGE), rules).count() == 0
 
 
+def test_distrust_reaches_hosts_far_from_a_blocked_one(spark):
+    made = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(20)]
+    made += [(20, "http://h20.net/", '<a href="http://bad.com/">'), (21, "http://bad.com/de/", None), (22, "http://apart.net/", None)]
+    found = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(made, PAGE), {"com/de/": "block"}).collect()}
+    assert found == {i: "allow" if i == 22 else "block" for i in range(23)}
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_ranks_settle(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(common, "BROADCAST_ROWS", broadcast_rows)
+    links = [("a", "b", 1), ("b", "a", 1), ("b", "c", 3), ("c", "a", 1)]
+    ranks = urls.propagate(spark.createDataFrame(links, "source string, target string, n long"),
+                           spark.createDataFrame([("a", 1, 0), ("c", 0, 2)], "host string, trust long, distrust long"))
+    found = {r.host: (r.trust, r.distrust) for r in ranks.collect()}
+    d = urls.DAMPING
+    for host, given, back in (("a", 0.15 + d * (found["b"][0] / 4 + found["c"][0]), d * found["b"][1]),
+                              ("b", d * found["a"][0], d * (found["a"][1] / 2 + found["c"][1])),
+                              ("c", d * found["b"][0] * 3 / 4, 0.15 + d * found["a"][1] / 2)):
+        assert abs(found[host][0] - given) < 1e-6 and abs(found[host][1] - back) < 1e-6
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, root):
     docs = spark.createDataFrame(rows(), SCHEMA).union(spark.read.parquet(f"{root}/sf0.01/documents.parquet").selectExpr(
         "doc_id + 1000", "text", "source", "''", "1"))
