@@ -91,18 +91,25 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def learn(columns: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.97, max_rules: int = 12,
+def learn(columns: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.97,
           max_conditions: int = 4) -> list[Rule]:
     """Decision list for ``bad`` rows. A rule is kept if, on the third of the rows held
-    back, at least ``precision`` of what it marks is bad."""
+    back, at least ``precision`` of what it marks is bad.
+
+    The bad rows of a rule that falls short are no longer sought, and others are still tried.
+    Its good rows stay, as later rules must not mark them either.
+    """
     held_back = np.arange(len(bad)) % 3 == 2
-    left, rules = np.ones(len(bad), bool), []
-    while len(rules) < max_rules and (left & bad & ~held_back).any():
-        rule = _grow(columns, bad, left & ~held_back, max_conditions)
+    left, sought, rules = np.ones(len(bad), bool), bad, []
+    while (left & sought & ~held_back).any():
+        rule = _grow(columns, bad, left & (sought | ~bad) & ~held_back, max_conditions)
         rule = max((rule[:k] for k in range(1, len(rule) + 1)), default=(),
                    key=lambda r: (_value(columns, bad, left & held_back, r), -len(r)))
-        if not rule or _value(columns, bad, left & held_back, rule) < precision:
+        if not rule:
             break
+        if _value(columns, bad, left & held_back, rule) < precision:
+            sought = sought & ~_covers(columns, rule)
+            continue
         rules.append(rule)
         left &= ~_covers(columns, rule)
     return rules
@@ -125,13 +132,16 @@ def _grow(columns: dict[str, np.ndarray], bad: np.ndarray, rows: np.ndarray, max
         before = np.log2((rows & bad).sum() / rows.sum())
         best, gain = None, 1e-9
         for feature, values in columns.items():
-            for threshold in np.unique(np.quantile(values[rows], np.linspace(0, 1, 65))):
-                for above in (True, False):
-                    option = Condition(feature, above, float(threshold))
-                    hit = option.holds(columns) & rows
-                    found = (hit & bad).sum()
-                    if found and found * (np.log2(found / hit.sum()) - before) > gain:
-                        best, gain = option, found * (np.log2(found / hit.sum()) - before)
+            thresholds = np.unique(np.quantile(values[rows], np.linspace(0, 1, 65)))
+            # How many rows, and how many bad ones, lie up to each threshold.
+            all_up_to, bad_up_to = (np.cumsum(np.bincount(np.searchsorted(thresholds, values[r]), minlength=len(thresholds)))
+                                    for r in (rows, rows & bad))
+            for above in (True, False):
+                hit, found = (n[-1] - n if above else n for n in (all_up_to, bad_up_to))
+                gains = found * (np.log2(np.maximum(found, 1) / np.maximum(hit, 1)) - before)
+                at = int(np.argmax(gains))
+                if gains[at] > gain:
+                    best, gain = Condition(feature, above, float(thresholds[at])), gains[at]
         if best is None:
             break
         rule += (best,)

@@ -82,6 +82,16 @@ def test_rules_without_labels_and_from_one_threshold(spark):
     assert (quality._covers({"symbols_per_word": values}, rule) == (values > 80)).mean() > 0.97
 
 
+def test_rules_go_on_after_one_that_falls_short():
+    some = np.random.default_rng(5)
+    columns = {"symbols_per_word": some.random(9000), "repeated_line_share": some.random(9000)}
+    blurred, clear = columns["symbols_per_word"] > 0.7, columns["repeated_line_share"] > 0.95
+    bad = clear | blurred & (some.random(9000) < 0.8)  # a fifth of the larger kind is labelled good
+    rules = quality.learn(columns, bad)
+    marked = np.logical_or.reduce([quality._covers(columns, r) for r in rules])
+    assert marked[clear].mean() > 0.9 and marked[~bad].mean() < 0.02
+
+
 # Made-up personal data; no address, number or account is real.
 PRIVATE = [
     "write to a.b@c-d.example.org, or x@y or q@w.e.r.t..", "a@b.com_c@d.com @ @x.y a@.b", "é👍 mail é@b.co 10.0.0.255 10.0.0.256",
