@@ -100,7 +100,7 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
                                 (F.col("distrust") / total.distrust).alias("distrust")))
     kept = start.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"),
                         ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
-    hosts = flows.count()
+    hosts = flows.count() + start.count()  # the ranks have at most so many rows
     if hosts <= common.BROADCAST_ROWS:
         return _settled_here(flows, start)
     ranks, settled = kept, False
