@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, chat, imatch, mixing, pii, quality, sharding, simhash, urls, warc
+from basketry.llm import (bpe, chat, divergence, imatch, mixing, passages, phrases, pii, quality, sharding, simhash, urls,
+                          warc)
 from basketry.session import checkpoint_root
 from basketry.llm.common import stored, table, word_count
 
@@ -103,6 +104,22 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of any two sources differ, and which words each source favours."""
+    return divergence.audit(table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 13 words or more that an earlier document holds, with a digest of the rest."""
+    return passages.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def fingerprint_pairs(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Fingerprint documents and their edited versions, and compare them.
 
