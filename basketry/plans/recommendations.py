@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.config import DEFAULT_AS_OF, LIST_SIZE, NOVELTY_WINDOW, PER_STRATEGY
-from basketry.operators import cold_start, collaborative, events, hybrid, ranking, recency
+from basketry.operators import cold_start, collaborative, events, exploration, hybrid, neighbor_search, ranking, recency
 from basketry.plans.storage import table_location, write_table
 from basketry.session import configure, materialize
 from basketry.sources.tables import ShopTables
@@ -178,6 +178,10 @@ def user_neighbors_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return Recommender(spark, data_dir, as_of).neighbors
 
 
+def approx_user_neighbors_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return neighbor_search.approx_user_neighbors(Recommender(spark, data_dir, as_of).weights)
+
+
 def collaborative_scores_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return Recommender(spark, data_dir, as_of).collab
 
@@ -187,6 +191,11 @@ def recency_scores_job(spark, data_dir, k: int = LIST_SIZE, as_of=DEFAULT_AS_OF)
     return recency.recency_scores(r.layout, r.t.interactions, r.t.products, r.warm(), as_of, k)
 
 
+def recency_scores_explored_job(spark, data_dir, k: int = LIST_SIZE, as_of=DEFAULT_AS_OF, seed: int = 42) -> DataFrame:
+    r = Recommender(spark, data_dir, as_of)
+    return exploration.explored_scores(r.layout, r.affinity, r.warm(), seed, k)
+
+
 def recency_scores_novelty_job(spark, data_dir, k: int = LIST_SIZE, as_of=DEFAULT_AS_OF,
                                window=NOVELTY_WINDOW) -> DataFrame:
     r = Recommender(spark, data_dir, as_of)

@@ -6,17 +6,18 @@ was stored."""
 
 from __future__ import annotations
 
-import re
-
 import logging
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.config import DEFAULT_AS_OF, MF_UPDATE_CUTOFF
+from basketry.config import DEFAULT_AS_OF, LIST_SIZE, MF_UPDATE_CUTOFF
 from basketry.operators import (events, factorization, history, ingest, insights, reports, search)
+from basketry.plans.event_log import EventLog, event_log
 from basketry.plans.recommendations import Recommender
-from basketry.plans.storage import read_if_present, table_location, write_table
+from basketry.plans.storage import publish, published, read_if_present, table_location, write_table
 from basketry.session import configure
 from basketry.sources.tables import SCHEMAS, ShopTables, read_table, table_path
 
@@ -131,25 +132,40 @@ def validate_interactions_job(spark, data_dir) -> DataFrame:
         "request_id", "user_id", "product_id", "interaction_type", "accepted", "reject_reason")
 
 
+def _log_with_requests(t: ShopTables) -> EventLog:
+    """The shop's event log after taking in all raw requests that it lacks."""
+    log = event_log(t.spark, t.data_dir, t.interactions)
+    log.append(ingest.validate_interactions(t.raw_interactions, t.users, t.products))
+    return log
+
+
 def ingest_interactions_job(spark, data_dir) -> DataFrame:
-    """Validated append: accepted requests join the stored event log, rejected
-    ones go to quarantine. Requests already appended are skipped, so a rerun
-    appends nothing more."""
+    """Validated append: accepted requests join the event log, refused ones go to
+    quarantine. Requests already in the log are skipped, so a rerun appends nothing more.
+    Returns the events of all given requests."""
     t = _tables(spark, data_dir)
-    validated = ingest.validate_interactions(t.raw_interactions, t.users, t.products).persist()
-    accepted = ingest.accepted_events(validated, t.interactions)
-    rejected = ingest.rejected_requests(validated)
-    log_path = table_location(spark, data_dir, "ingested_interactions")
-    quarantine_path = table_location(spark, data_dir, "quarantine")
-    for df, path in ((accepted, log_path), (rejected, quarantine_path)):
-        done = read_if_present(spark, path)
-        fresh = df if done is None else df.join(done.select("request_id"), "request_id", "left_anti")
-        fresh.write.mode("append").parquet(path)
-    stored = spark.read.parquet(log_path)
-    return stored.join(t.raw_interactions.select("request_id"), "request_id", "left_semi").select(
+    return _log_with_requests(t).appended().join(t.raw_interactions.select("request_id"), "request_id", "left_semi").select(
         "request_id", "interaction_id", "user_id", "product_id", "interaction_type", "ts")
 
 
+def nightly_recommendations_job(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = LIST_SIZE) -> DataFrame:
+    """The nightly run: take the requests received into the event log, then make every
+    shopper's list from the grown log.
+
+    The lists are published as the table ``nightly_recommendations`` and as JSON lines for
+    the shop front; until both are written, the lists of the last run stay current.
+    """
+    t = _tables(spark, data_dir)
+    log = _log_with_requests(t)
+    recommender = Recommender(spark, data_dir, as_of, extra_events=log.appended())
+    path = table_location(spark, data_dir, "nightly_recommendations")
+    run = f"{path}/{uuid.uuid4().hex}"
+    lists = write_table(recommender.recommend(k), f"{run}/lists", "error")
+    reports.export_recommendations_json(lists).select("json").write.text(f"{run}/json")
+    publish(spark, path, {"lists": f"{run}/lists", "json": f"{run}/json"})
+    return lists.select("user_id", "rank", "product_id", "score", "recommendation_source")
+
+
 def register_users_job(spark, data_dir) -> DataFrame:
     """Sign-ups as new shoppers, appended to the stored users table once;
     rejected requests are written with their reason."""
@@ -185,41 +201,47 @@ def surrogate_keys_job(spark, data_dir) -> DataFrame:
 def merge_user_item_weights_job(spark, data_dir, as_of=DEFAULT_AS_OF, buckets: int = 16) -> DataFrame:
     """Upsert the stored weight matrix with the accepted raw requests.
 
-    The matrix is stored partitioned by a hash bucket of user_id. Only buckets
-    holding changed pairs are rewritten (dynamic partition overwrite); a
-    ledger of applied request ids makes a rerun change nothing.
+    The matrix is kept in buckets of users. Only buckets with changed pairs are written
+    anew, to new folders; then one write publishes where each bucket lies together with the
+    log batches that it covers. So no stop counts a batch twice or loses one. If the loaded
+    event table has changed, the matrix is built anew.
     """
     t = _tables(spark, data_dir)
+    log = _log_with_requests(t)
     path = table_location(spark, data_dir, _at("user_item_weights", as_of))
-    ledger_path = table_location(spark, data_dir, _at("user_item_weights_applied", as_of))
+    batches, loaded = set(log.batches()), _extent(t.interactions)
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-    stored = read_if_present(spark, path)
-    if stored is None:
-        base = events.user_item_weights(t.interactions, as_of).withColumn("bucket", bucket)
-        write_table(base, path, partition_by=["bucket"])
-        stored = spark.read.parquet(path)
-    validated = ingest.validate_interactions(t.raw_interactions, t.users, t.products)
-    applied = read_if_present(spark, ledger_path)
-    batch = validated.where(F.col("accepted") & (F.col("received_at") <= F.lit(as_of)))
-    if applied is not None:
-        batch = batch.join(applied, "request_id", "left_anti")
-    batch = batch.persist()
-    if not batch.isEmpty():
-        delta = ingest.new_event_weights(batch, as_of).withColumn("bucket", bucket)
-        touched = delta.select("bucket").distinct()
-        merged = ingest.merge_weights(stored.join(touched, "bucket", "left_semi").drop("bucket"),
-                                      delta.drop("bucket")).withColumn("bucket", bucket)
-        merged = factorization._cut(merged)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-        batch.select("request_id").write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(path).select("user_id", "product_id", "weight")
-
-
-def user_item_weights_stored_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The weight matrix, written as the stored ``user_item_weights_full`` table."""
-    t = _tables(spark, data_dir)
-    w = events.user_item_weights(t.interactions, as_of)
-    return write_table(w, table_location(spark, data_dir, "user_item_weights_full"))
+    state = published(spark, path)
+    if state is None or state["loaded"] != loaded or len(state["folders"]) != buckets:
+        state = {"batches": [], "folders": {}}
+        changed, kept = events.user_item_weights(log.interactions(), as_of).withColumn("bucket", bucket), range(buckets)
+    else:
+        new = log.appended(sorted(batches - set(state["batches"])))
+        delta = events.user_item_weights(new, as_of).withColumn("bucket", bucket).persist()
+        kept = [r.bucket for r in delta.select("bucket").distinct().collect()]
+        changed = ingest.merge_weights(_buckets(spark, state, kept), delta.drop("bucket")).withColumn("bucket", bucket)
+    if batches != set(state["batches"]) or not state["folders"]:
+        version = f"{path}/{uuid.uuid4().hex}"
+        changed.repartition("bucket").write.partitionBy("bucket").parquet(version)
+        state = {"loaded": loaded, "batches": sorted(batches),
+                 "folders": state["folders"] | {str(b): version for b in kept}}
+        publish(spark, path, state)
+    return _buckets(spark, state, range(buckets))
+
+
+def _buckets(spark: SparkSession, state: dict, buckets) -> DataFrame:
+    """The rows of some buckets of the stored matrix, each read from its newest folder."""
+    schema = "user_id long, product_id long, weight long"
+    found = spark.createDataFrame([], schema)
+    for folder in sorted({state["folders"][str(b)] for b in buckets}):
+        here = [b for b in buckets if state["folders"][str(b)] == folder]
+        found = found.union(spark.read.schema(f"{schema}, bucket int").parquet(folder).where(F.col("bucket").isin(here)).drop("bucket"))
+    return found
+
+
+def _extent(interactions: DataFrame) -> list[int]:
+    """Row count and largest id of an event table: both grow with it."""
+    return list(interactions.agg(F.count(F.lit(1)), F.coalesce(F.max("interaction_id"), F.lit(0))).first())
 
 
 # ---------------------------------------------------------------- search
@@ -300,15 +322,21 @@ def _at(name: str, as_of) -> str:
     return f"{name}_{re.sub('[^0-9]', '', str(as_of))}"
 
 
+def _factors_path(spark, data_dir, as_of) -> str:
+    """Where factors of the event table as it is now are kept."""
+    rows, last = _extent(_tables(spark, data_dir).interactions)
+    return table_location(spark, data_dir, f"{_at('factors', as_of)}_{rows}_{last}")
+
+
 def mf_train_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trained factors, stored as the ``factors`` table."""
     factors = factorization.mf_train(_tables(spark, data_dir).interactions, as_of)
-    return write_table(factors, table_location(spark, data_dir, _at("factors", as_of)))
+    return write_table(factors, _factors_path(spark, data_dir, as_of))
 
 
 def trained_factors(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The stored factors of ``mf_train_job``, training them when absent."""
-    stored = read_if_present(spark, table_location(spark, data_dir, _at("factors", as_of)))
+    """The stored factors of ``mf_train_job``, training them when the event table is new or has grown."""
+    stored = read_if_present(spark, _factors_path(spark, data_dir, as_of))
     return stored if stored is not None else mf_train_job(spark, data_dir, as_of)
 
 

@@ -6,8 +6,12 @@ shared storage on a cluster), in a folder keyed by the input data folder.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.session import scoped, store_root
 
@@ -36,3 +40,31 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(spark: SparkSession, path: str, state: dict) -> None:
+    """Make ``state`` the current one of the stored table at ``path``.
+
+    It is a small description of the folders that hold the table now. It appears in one
+    write, after all data is in place, so readers see the old table or the new one.
+    """
+    number = F.lit((published(spark, path) or {"number": 0})["number"] + 1)
+    row = spark.createDataFrame([(json.dumps(state),)], "state string").select(number.cast("long").alias("number"), "state")
+    row.coalesce(1).write.mode("append").parquet(f"{path}/published")
+
+
+def published(spark: SparkSession, path: str) -> dict | None:
+    """The current state with its ``number``, or None before the first."""
+    states = read_if_present(spark, f"{path}/published")
+    if states is None:
+        return None
+    last = states.orderBy(F.desc("number")).first()
+    return json.loads(last.state) | {"number": last.number}
+
+
+def replace_published(df: DataFrame, path: str) -> DataFrame:
+    """Write a new version of a whole table, publish it and read it back."""
+    version = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    publish(df.sparkSession, path, {"version": version})
+    return df.sparkSession.read.parquet(version)
