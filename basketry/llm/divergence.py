@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ from basketry.operators.ranking import rank_within
 _CLEAN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 # Postings that a task keeps in memory.
 POSTINGS = 1_200_000
+# Sources of one language whose pairs a task adds up before it sends them.
+MATRIX = 1000
 # Occurrences added to every term, and what shares are multiplied by.
 PRIOR, SCALE = 5, 1_000_000_000
 RUN = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source", pa.string()), ("n", pa.int64())])
@@ -59,19 +60,28 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Merge sorted runs: one row for each term and source if enough documents hold the term."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    found: list[tuple] = []
-    for (lang, term), postings in groupby(rows, key=lambda r: r[:2]):
-        total: Counter = Counter()
-        for _, _, source, n in postings:
-            total[source] += n
-        if total.pop(None, 0) >= least:
-            found += [(lang, term, source, n) for source, n in total.items()]
-        if len(found) > 10_000:
-            yield pa.record_batch(list(map(pa.array, zip(*found))), schema=RUN)
-            found = []
-    if found:
-        yield pa.record_batch(list(map(pa.array, zip(*found))), schema=RUN)
+    def summed(table: pa.Table) -> pa.Table:
+        return table.group_by(RUN.names[:3]).aggregate([("n", "sum")]).select([*RUN.names[:3], "n_sum"]).rename_columns(RUN.names)
+
+    def finished(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The postings of terms in enough documents; most terms of a corpus are too rare."""
+        counts = np.where(table["source"].is_null().to_numpy(), table["n"].to_numpy(), 0)
+        common = np.add.reduceat(counts, starts) >= least
+        kept = np.repeat(common, np.diff(starts, append=len(table)))
+        postings = table.filter(pa.array(kept))
+        yield from summed(postings.filter(postings["source"].is_valid())).cast(RUN).to_batches()
+
+    rest = RUN.empty_table()
+    for batch in batches:
+        table = pa.concat_tables([rest, pa.Table.from_batches([batch]).cast(RUN)]).combine_chunks()
+        new = [pc.not_equal(table[c].slice(1), table[c].slice(0, len(table) - 1)).to_numpy() for c in ("lang", "term")]
+        starts = np.append(0, np.flatnonzero(new[0] | new[1]) + 1)
+        # The last term may go on in the next batch.
+        if starts[-1]:
+            yield from finished(table.slice(0, starts[-1]), starts[:-1])
+        rest = summed(table.slice(starts[-1]))
+    if len(rest):
+        yield from finished(rest, np.array([0]))
 
 
 def frequencies(docs: DataFrame, least: int) -> DataFrame:
@@ -91,21 +101,32 @@ def _share(n: str, total: str, terms: str) -> str:
 def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For two sources that hold a term: how far their real difference is from the sum of
     their differences to a source without it. Summed for each pair before it is sent."""
+    totals: dict[str, tuple[dict[str, int], np.ndarray]] = {}
+
+    def sums(lang: str) -> pa.RecordBatch:
+        numbers, total = totals.pop(lang)
+        names = list(numbers)
+        one, other = np.nonzero(np.triu(total[:len(names), :len(names)], 1))
+        pairs = [sorted((names[i], names[j])) for i, j in zip(one, other)]
+        return pa.record_batch([pa.repeat(lang, len(pairs)), pa.array([p[0] for p in pairs], pa.string()),
+                                pa.array([p[1] for p in pairs], pa.string()), pa.array(total[one, other])],
+                               ["lang", "source", "other", "correction"])
+
     for batch in batches:
-        totals: dict[tuple[str, str, str], int] = defaultdict(int)
         for lang, shares in zip(batch["lang"].to_pylist(), batch["shares"]):
             values = shares.values
-            names = values.field("source").to_pylist()
             p, absent = (values.field(f).to_numpy() for f in ("p", "absent"))
             across = abs(p[:, None] - absent)
-            found = abs(p[:, None] - p) - across - across.T + abs(absent[:, None] - absent)
-            for i, row in enumerate(found.tolist()):
-                for j in range(i + 1, len(names)):
-                    totals[lang, names[i], names[j]] += row[j]
-        if totals:
-            langs, sources, others = zip(*totals)
-            yield pa.record_batch([pa.array(langs), pa.array(sources), pa.array(others), pa.array(totals.values(), pa.int64())],
-                                  ["lang", "source", "other", "correction"])
+            numbers, total = totals.get(lang) or ({}, np.zeros((0, 0), "i8"))
+            at = np.array([numbers.setdefault(s, len(numbers)) for s in values.field("source").to_pylist()])
+            if len(numbers) > len(total):
+                total = np.pad(total, (0, 2 * len(numbers) - len(total)))
+            total[at[:, None], at] += abs(p[:, None] - p) - across - across.T + abs(absent[:, None] - absent)
+            totals[lang] = numbers, total
+            if len(numbers) > MATRIX:
+                yield sums(lang)
+    for lang in list(totals):
+        yield sums(lang)
 
 
 def audit(docs: DataFrame, least: int = 30, top: int = 50, text: str = "text", lang: str = "lang",
