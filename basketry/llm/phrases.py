@@ -29,9 +29,9 @@ BITS, LONGEST = 20, 3
 WORD = (1 << BITS) - 1
 BRANCHES = 64
 # Phrases that a container, and a whole trie, hold at most before they are divided or leave.
-BURST, FULL = 1 << 15, 1_200_000
+BURST, FULL = 1 << 15, 800_000
 # Text bytes taken at once, and those whose phrases one merging task gets.
-BLOCK, SHARE = 1 << 19, 1 << 23
+BLOCK, SHARE = 1 << 19, 1 << 22
 
 
 class _Numbers(dict):
