@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import SPACES, text_or_empty
+from basketry.llm.common import SPACES, stored, text_or_empty
 
 # Labelled documents that a fit looks at; a fixed share of ids, so reruns agree.
 FIT_ROWS = 20_000
@@ -69,9 +69,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         repeated.cast("long").alias("n_repeat_words"))
 
 
-def base_failed() -> Column:
-    """Fewer than 50 words, or more than half of them in repeated windows."""
-    return F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+# Fewer than 50 words, or more than half of them in repeated windows.
+BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed"
 
 
 @dataclass(frozen=True)
@@ -154,13 +153,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str
     """Learn rules from documents labelled 0 (bad) or 1.
 
     At most ``max_rows`` labels are used, those whose ids hash lowest, so only these
-    documents are read closely. No labels, or only good ones, give no rules.
+    documents are read closely. Those that fail the fixed limits are set aside: no rule has to
+    find them, and their labels would blur what marks the others. No labels, or only good
+    ones, give no rules.
     """
     chosen = (labels.where(f"{label} IN (0, 1)").select(id_column, F.col(label).alias("_label"))
               .orderBy(F.xxhash64(id_column), id_column).limit(max_rows))
     labelled = text_statistics(docs.select(id_column, text).join(F.broadcast(chosen), id_column), text)
     rows = labelled.selectExpr(id_column, *(f"CAST({e} AS DOUBLE) AS {f}" for f, e in FEATURES.items()),
-                               "_label = 0 AS bad").collect()
+                               "_label = 0 AS bad", BASE_FAILED).collect()
+    rows = [row[:-1] for row in rows if not row[-1]]
     if not rows:
         return []
     _, *values, bad = map(np.array, zip(*sorted(rows)))
@@ -180,9 +182,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     """Statistics, ``base_failed``, ``rule`` and ``kept`` for each document.
 
     The text itself is left out of the result. Documents fail on the fixed limits or on the
-    first learned rule they meet.
+    first learned rule they meet. The result is stored: a filter on it reads numbers, where
+    otherwise Spark would count the words of a text anew for each use of a statistic.
     """
-    return _judged(docs.select(id_column, text), text, fit(docs, labels, id_column, text))
+    return stored(_judged(docs.select(id_column, text), text, fit(docs, labels, id_column, text)))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,5 +198,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
 
 
 def _judged(docs: DataFrame, text: str, rules: list[Rule]) -> DataFrame:
-    return text_statistics(docs, text).select("*", base_failed().alias("base_failed"), first_rule(rules).alias(
+    return text_statistics(docs, text).select("*", F.expr(BASE_FAILED), first_rule(rules).alias(
         "rule")).withColumn("kept", F.expr("NOT base_failed AND rule IS NULL"))

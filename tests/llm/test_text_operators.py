@@ -73,6 +73,14 @@ def test_rules_find_what_the_labels_mark(spark, root):
     assert found[0, False] >= 0.5 * (found[0, False] + found[0, True])
 
 
+def test_verdicts_can_be_filtered(spark, root):
+    docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
+    judged = quality.judge(docs, spark.read.parquet(f"{root}/sf0.01/labels.parquet"))
+    every = judged.collect()
+    assert judged.where("kept").count() == sum(r.kept for r in every)
+    assert judged.where("n_repeat_words > 9 AND NOT base_failed").count() == sum(r.n_repeat_words > 9 and not r.base_failed for r in every)
+
+
 def test_rules_without_labels_and_from_one_threshold(spark):
     docs = spark.createDataFrame(rows(), SCHEMA)
     none = quality.judge(docs, spark.createDataFrame([], "doc_id long, quality int"))
