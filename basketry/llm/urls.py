@@ -7,18 +7,14 @@ Both are personalised PageRanks over one table of host links.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm import common
 from basketry.llm.common import maybe_broadcast, stored
 
 DAMPING = 0.85
 # Ranks are settled once no host's grows by more than this part of itself in at most so many turns.
-SETTLED, TURNS = 1e-6, 8
+SETTLED, TURNS = 1e-6, 16
 # A rule's host and path, as in ``example.org/es/``, and its verdict.
 Rules = dict[str, str]
 
@@ -61,23 +57,6 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def _settled_here(flows: DataFrame, start: DataFrame) -> DataFrame:
-    """The ranks of ``propagate`` in one process, for tables small enough to broadcast: there
-    a turn takes far less time than a Spark job."""
-    links, seeds = flows.toArrow(), start.toArrow()
-    names = pa.chunked_array([*links["host"].chunks, *links["next"].chunks, *seeds["host"].chunks], pa.string()).unique()
-    host, following, seed = (pc.index_in(c, value_set=names).to_numpy() for c in (links["host"], links["next"], seeds["host"]))
-    found = {"host": names}
-    for kind in ("trust", "distrust"):
-        kept = (1 - DAMPING) * np.bincount(seed, seeds[kind].to_numpy(), len(names))
-        share = DAMPING * links[f"{kind}_share"].to_numpy()
-        before, rank = np.zeros(len(names)), kept
-        while (rank > (1 + SETTLED) * before).any():
-            before, rank = rank, kept + np.bincount(following, rank[host] * share, len(names))
-        found[kind] = pa.array(rank)
-    return flows.sparkSession.createDataFrame(pa.table(found))
-
-
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``trust`` and ``distrust`` of every host that links, is linked to, or is a seed.
 
@@ -101,8 +80,6 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     kept = start.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"),
                         ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
     hosts = flows.count() + start.count()  # the ranks have at most so many rows
-    if hosts <= common.BROADCAST_ROWS:
-        return _settled_here(flows, start)
     ranks, settled = kept, False
     while not settled:
         before = ranks.select("host", F.col("trust").alias("_trust"), F.col("distrust").alias("_distrust"))
