@@ -1,8 +1,9 @@
 """I-Match fingerprints: hashes of a document's telling terms under several random lexicons.
 
 Terms that nearly every document has say nothing, and those that hardly any other has are
-typos and names; what counts is a band of document frequencies between. Each lexicon keeps
-a random part of the band, so a changed word spoils only the hashes of lexicons that hold it.
+typos and names; what counts most is a band of document frequencies between. Each lexicon
+keeps a random part of the band, so a changed word spoils only the hashes of lexicons that
+hold it. Further lexicons hold the rarer terms, for texts that have few in the band.
 """
 
 from __future__ import annotations
@@ -19,64 +20,73 @@ from basketry.llm.common import SPACES, text_or_empty
 # A term's share of all documents. The lower bound also bounds the lexicon, whatever the
 # corpus: at most (distinct terms of a mean document) / LEAST terms reach it.
 LEAST, MOST = 0.002, 0.1
-# How many lexicons keep one term in so many: sparse ones match long texts, dense ones short.
-LEXICONS = {8: 16, 32: 16, 128: 32, 512: 32}
+# Groups of lexicons: (over the band, keeps one term in so many, how many). Sparse ones match
+# long texts, dense ones short.
+LEXICONS = ((True, 8, 16), (True, 32, 16), (True, 128, 24), (True, 512, 24), (False, 32, 8), (False, 256, 8))
 FEWEST = 4
-PART = 4  # hex digits per lexicon
-EMPTY = "0" * PART
+PART = 2  # bytes per lexicon
+EMPTY = bytes(PART)
 
 
-def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: float = MOST) -> np.ndarray:
-    """Sorted hashes of the terms that lie in the band, counted over all documents.
+def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: float = MOST) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the terms that lie in the band, and of those that lie above it, counted
+    over all documents.
 
     Terms are words between ASCII white space with A-Z in lower case.
     """
     spaced = F.translate(text_or_empty(text), SPACES[1:] + "ABCDEFGHIJKLMNOPQRSTUVWXYZ", " " * 5 + "abcdefghijklmnopqrstuvwxyz")
     terms = docs.select(F.explode(F.array_distinct(F.split(spaced, " "))).alias("term")).where("term <> ''")
     total = docs.count()
-    band = terms.groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n")).where(
-        F.col("n").between(max(2, least * total), most * total))
-    return np.sort(np.array([r.term for r in band.select("term").collect()], "i8"))
+    common = terms.groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n")).where(
+        F.col("n") >= max(2, least * total)).select("term", (F.col("n") <= most * total).alias("telling")).collect()
+    return tuple(np.sort(np.array([r.term for r in common if r.telling == telling], "i8")) for telling in (True, False))
 
 
-def _lexicon_sets() -> list[tuple[int, int]]:
-    """(number, keeps one term in) for each lexicon."""
-    return [(i, one_in) for i, one_in in enumerate(x for x, n in LEXICONS.items() for _ in range(n))]
+def _lexicon_sets() -> list[tuple[bool, int]]:
+    """For each lexicon whether it is over the band, and of how many terms it keeps one."""
+    return [(telling, one_in) for telling, one_in, n in LEXICONS for _ in range(n)]
 
 
-def fingerprint(text: Column, band: np.ndarray) -> Column:
-    """One hash per lexicon, joined; zeros where a text has no term of the lexicon.
+def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms if len(known) else np.zeros(len(terms), bool)
 
-    A text without any term in the band is fingerprinted by all its terms. A null text is
-    empty, and an empty text has only zeros. Equal texts have equal fingerprints.
+
+def fingerprint(text: Column, lexicons: tuple[np.ndarray, np.ndarray]) -> Column:
+    """One hash of two bytes per lexicon, joined; zeros where a text has no term of the lexicon.
+
+    A text that has only terms above the band is fingerprinted by these. A null text is empty,
+    and an empty text has only zeros. Equal texts have equal fingerprints.
     """
     import xxhash
 
     from basketry.llm.simhash import LOWER
 
-    seeds = np.array([int.from_bytes(hashlib.sha256(b"%d" % i).digest()[:8], "little") | 1 for i, _ in _lexicon_sets()], "u8")
-    limits = np.array([(1 << 64) // one_in - 1 for _, one_in in _lexicon_sets()], "u8")
+    band, common = lexicons
+    sets = _lexicon_sets()
+    seeds = np.array([int.from_bytes(hashlib.sha256(b"%d" % i).digest()[:8], "little") | 1 for i in range(len(sets))], "u8")
+    limits = np.array([(1 << 64) // one_in - 1 for _, one_in in sets], "u8")
+    over_band = np.array([telling for telling, _ in sets])
 
-    def one(words: set[bytes]) -> str:
+    def one(words: set[bytes]) -> bytes:
         terms = np.sort(np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), "u8", len(words)).view("i8"))
-        if len(band):
-            at = np.minimum(np.searchsorted(band, terms), len(band) - 1)
-            known = terms[band[at] == terms]
-            terms = known if len(known) else terms
+        telling = _among(terms, band)
+        rare = ~telling & ~_among(terms, common)
+        if not telling.any() and not rare.any():
+            telling = rare = ~telling
         mixed = terms.view("u8")[:, None] * seeds
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0x9E3779B97F4A7C15)
-        inside = mixed <= limits
+        inside = (mixed <= limits) & np.where(over_band, telling[:, None], rare[:, None])
         parts = []
         for column in range(len(seeds)):
             chosen = terms[inside[:, column]]
             digest = xxhash.xxh64_intdigest(chosen.tobytes(), column) if len(chosen) else 0
-            parts.append(f"{digest % (16 ** PART - 1) + 1:0{PART}x}" if len(chosen) else EMPTY)
-        return "".join(parts)
+            parts.append((digest % (256 ** PART - 1) + 1).to_bytes(PART) if len(chosen) else EMPTY)
+        return b"".join(parts)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([one(set((t or "").encode().translate(LOWER).split())) for t in texts.to_pylist()], pa.string())
+        return pa.array([one(set((t or "").encode().translate(LOWER).split())) for t in texts.to_pylist()], pa.binary())
 
     return hashed(text)
 
@@ -84,17 +94,17 @@ def fingerprint(text: Column, band: np.ndarray) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1.
 
-    For lexicons of one density it is the share of equal hashes among those that hold a term
+    For lexicons of one group it is the share of equal hashes among those that hold a term
     of either text. The highest share counts, since the density that suits a text depends on
-    its length; with fewer than ``FEWEST`` such lexicons a density counts in proportion.
+    its length; with fewer than ``FEWEST`` such lexicons a group counts in proportion.
     """
     def halves(i: Column) -> Column:
         return F.struct(F.substring(a, i * PART + 1, F.lit(PART)).alias("a"), F.substring(b, i * PART + 1, F.lit(PART)).alias("b"))
 
     shares, start = [], 0
-    for n in LEXICONS.values():
+    for *_, n in LEXICONS:
         used = F.filter(F.transform(F.sequence(F.lit(start), F.lit(start + n - 1)), halves),
-                        lambda p: (p.a != EMPTY) | (p.b != EMPTY))
+                        lambda p: (p.a != F.lit(EMPTY)) | (p.b != F.lit(EMPTY)))
         shares.append(F.aggregate(used, F.struct(F.lit(0).alias("same"), F.lit(0).alias("all")), lambda x, p: F.struct(
             (x.same + (p.a == p.b).cast("int")).alias("same"), (x.all + 1).alias("all")),
             lambda x: x.same / F.greatest(x.all, F.lit(FEWEST))))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,21 +121,19 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
-def fingerprint_pairs(docs: DataFrame, edits: DataFrame) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Fingerprint documents and their edited versions, and compare them.
 
-    ``docs`` has ``doc_id`` and ``text``; ``edits`` has ``doc_id``, ``edited_text`` and
-    ``next_id``, another document to compare with.
+    ``edit`` gets documents with ``n_chars`` and ``fingerprint``. It returns these columns with
+    ``edited_text`` and ``next_fingerprint``, that of another document to compare with. So
+    fingerprints travel with the texts that an edit moves, and need no joins of their own.
     """
-    band = imatch.lexicon(docs)
-    own = stored(docs.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        imatch.fingerprint(F.col("text"), band).alias("fingerprint")))
-    changed = stored(edits.select(
-        "doc_id", "next_id", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        imatch.fingerprint(F.col("edited_text"), band).alias("edited_fingerprint")))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
-    return own.join(changed, "doc_id").join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    lexicons = imatch.lexicon(docs)
+    marked = docs.select("doc_id", "text", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                         imatch.fingerprint(F.col("text"), lexicons).alias("fingerprint"))
+    found = edit(marked).withColumn("edited_fingerprint", imatch.fingerprint(F.col("edited_text"), lexicons))
+    return found.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        *(F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")),
         imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        imatch.likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"))
+        imatch.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

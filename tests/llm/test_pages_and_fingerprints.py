@@ -84,3 +84,34 @@ def test_fingerprints_tell_edits_from_other_texts(spark, root):
         F.min(imatch.likeness(F.col("own"), F.col("own")))).first()
     print(near)
     assert near[0] > 0.3 and near[1] < 0.1 and near[2] == 1
+
+
+def test_an_added_word_changes_little(spark):
+    """Whether the word, or all others, lie in the band, below it, or above it."""
+    corpus = [" ".join(f"all{i} often{(d + i) % 40}x{i}" for i in range(150)) for d in range(200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(corpus)], "doc_id long, text string")
+    lexicons = imatch.lexicon(docs)
+    rare = " ".join(f"new{i}" for i in range(200))
+    made = [(rare, rare + " often3x0"), (rare, rare + " another"), (corpus[0], corpus[0] + " another"), (corpus[0], corpus[0] + " often3x0")]
+    prints = spark.createDataFrame(made, "a string, b string").select(
+        imatch.fingerprint(F.col("a"), lexicons).alias("a"), imatch.fingerprint(F.col("b"), lexicons).alias("b"))
+    assert all(r.near > 0.6 for r in prints.select(imatch.likeness(F.col("a"), F.col("b")).alias("near")).collect())
+
+
+def test_likeness_equals_a_plain_count(spark):
+    import random
+    rng = random.Random(1)
+    n = sum(size for *_, size in imatch.LEXICONS)
+    pairs = []
+    for _ in range(60):
+        a = [rng.choice([b"\0\0", b"ab", b"\0a"]) for _ in range(n)]
+        pairs.append((b"".join(a), b"".join(rng.choice([x, x, b"cd", b"\0\0"]) for x in a)))
+    got = [r.near for r in spark.createDataFrame(pairs, "a binary, b binary").coalesce(1).select(
+        imatch.likeness(F.col("a"), F.col("b")).alias("near")).collect()]
+    for (a, b), near in zip(pairs, got):
+        shares, at = [], 0
+        for *_, size in imatch.LEXICONS:
+            used = [(a[i:i + 2], b[i:i + 2]) for i in range(2 * at, 2 * (at + size), 2) if a[i:i + 2] + b[i:i + 2] != bytes(4)]
+            shares.append(sum(x == y for x, y in used) / max(len(used), imatch.FEWEST))
+            at += size
+        assert abs(near - (1 if a == b else max(shares))) < 1e-12
