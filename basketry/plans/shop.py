@@ -7,6 +7,7 @@ was stored."""
 from __future__ import annotations
 
 import logging
+import os
 import re
 import uuid
 
@@ -17,8 +18,9 @@ from basketry.config import DEFAULT_AS_OF, LIST_SIZE, MF_UPDATE_CUTOFF
 from basketry.operators import (events, factorization, history, ingest, insights, reports, search)
 from basketry.plans.event_log import EventLog, event_log
 from basketry.plans.recommendations import Recommender
-from basketry.plans.storage import publish, published, read_if_present, table_location, write_table
+from basketry.plans.storage import publish, published, read_if_present, replace_published, table_location, write_table
 from basketry.session import configure
+from basketry.sources.csv_files import read_csv_table
 from basketry.sources.tables import SCHEMAS, ShopTables, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -126,6 +128,40 @@ def load_shop_tables_job(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return spark.createDataFrame(report, "table_name string, rows_written bigint, replaced boolean")
 
 
+# Shop tables that are delivered as CSV files, and the columns of those files.
+CSV_TABLES = {
+    "products": None,
+    "users": ["user_id", "age", "gender", "location"],
+    "interactions": ["user_id", "product_id", "interaction_type", "ts"],
+}
+
+
+def load_shop_csv(spark: SparkSession, csv_dir: str, target_dir: str) -> DataFrame:
+    """Replace the stored tables under ``target_dir`` by the CSV files ``NAME.csv`` of ``csv_dir``.
+
+    Returns one row per table: ``table_name``, ``rows_written``, ``replaced``. A table whose file is
+    missing or has no rows keeps its contents, and the others are loaded all the same. Each
+    table changes in one write, so readers see the old rows or the new ones.
+    """
+    configure(spark)
+    report = []
+    for name, columns in CSV_TABLES.items():
+        found = read_csv_table(spark, os.path.join(csv_dir, f"{name}.csv"), name, columns)
+        if found is None or found.isEmpty():
+            log.warning("%s.csv %s; the table keeps its contents", name, "is missing" if found is None else "has no rows")
+            report.append((name, 0, False))
+            continue
+        rows = replace_published(found, os.path.join(target_dir, name)).count()
+        log.info("%s: %d rows", name, rows)
+        report.append((name, rows, True))
+    return spark.createDataFrame(report, "table_name string, rows_written bigint, replaced boolean")
+
+
+def loaded_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """A table that ``load_shop_csv`` stored, as it is now."""
+    return spark.read.parquet(published(spark, os.path.join(target_dir, name))["version"])
+
+
 def validate_interactions_job(spark, data_dir) -> DataFrame:
     t = _tables(spark, data_dir)
     return ingest.validate_interactions(t.raw_interactions, t.users, t.products).select(
