@@ -25,6 +25,9 @@ LEAST, MOST = 0.002, 0.1
 LEXICONS = ((True, 8, 16), (True, 32, 16), (True, 128, 24), (True, 512, 24), (False, 32, 8), (False, 256, 8))
 FEWEST = 4
 PART = 2  # bytes per lexicon
+# Bits of a hash by which documents of a term are counted: enough to tell terms apart, and
+# fewer to send.
+COUNTED = (1 << 40) - 1
 EMPTY = bytes(PART)
 
 
@@ -37,7 +40,7 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: flo
     spaced = F.translate(text_or_empty(text), SPACES[1:] + "ABCDEFGHIJKLMNOPQRSTUVWXYZ", " " * 5 + "abcdefghijklmnopqrstuvwxyz")
     terms = docs.select(F.explode(F.array_distinct(F.split(spaced, " "))).alias("term")).where("term <> ''")
     total = docs.count()
-    common = terms.groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n")).where(
+    common = terms.groupBy(F.xxhash64("term").bitwiseAND(F.lit(COUNTED)).alias("term")).agg(F.count("*").alias("n")).where(
         F.col("n") >= max(2, least * total)).select("term", (F.col("n") <= most * total).alias("telling")).collect()
     return tuple(np.sort(np.array([r.term for r in common if r.telling == telling], "i8")) for telling in (True, False))
 
@@ -48,6 +51,7 @@ def _lexicon_sets() -> list[tuple[bool, int]]:
 
 
 def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+    terms = terms & COUNTED
     return known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms if len(known) else np.zeros(len(terms), bool)
 
 

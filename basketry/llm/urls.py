@@ -14,7 +14,7 @@ from basketry.llm.common import maybe_broadcast, stored
 
 DAMPING = 0.85
 # Ranks are settled once no host's grows by more than this part of itself in at most so many turns.
-SETTLED, TURNS = 1e-6, 16
+SETTLED, TURNS = 1e-6, 4
 # A rule's host and path, as in ``example.org/es/``, and its verdict.
 Rules = dict[str, str]
 
