@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm import common
 from basketry.llm.common import maybe_broadcast, stored
 
 DAMPING = 0.85
 # Ranks are settled once no host's grows by more than this part of itself in at most so many turns.
-SETTLED, TURNS = 1e-6, 4
+SETTLED, TURNS = 1e-6, 8
 # A rule's host and path, as in ``example.org/es/``, and its verdict.
 Rules = dict[str, str]
 
@@ -80,15 +81,20 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     kept = start.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"),
                         ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
     hosts = flows.count() + start.count()  # the ranks have at most so many rows
+    # Small tables stay in one partition, so that turns need no shuffle between them.
+    def gather(df: DataFrame) -> DataFrame:
+        return df.coalesce(1) if hosts <= common.BROADCAST_ROWS else df
+
+    flows, kept = gather(flows), gather(kept)
     ranks, settled = kept, False
     while not settled:
         before = ranks.select("host", F.col("trust").alias("_trust"), F.col("distrust").alias("_distrust"))
         for _ in range(TURNS):
-            passed = flows.join(maybe_broadcast(ranks, hosts), "host").select(
+            passed = flows.join(ranks.hint("shuffle_hash" if hosts <= common.BROADCAST_ROWS else "merge"), "host").select(
                 F.col("next").alias("host"), (DAMPING * F.col("trust") * F.col("trust_share")).alias("trust"),
                 (DAMPING * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
-            ranks = passed.union(kept).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        ranks = stored(ranks)
+            ranks = gather(passed.union(kept)).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        ranks = gather(stored(ranks))
         grown = [F.col(c) > (1 + SETTLED) * F.coalesce(f"_{c}", F.lit(0)) for c in ("trust", "distrust")]
         settled = ranks.join(maybe_broadcast(before, hosts), "host", "left").where(grown[0] | grown[1]).isEmpty()
     return ranks
