@@ -7,15 +7,19 @@ Both are personalised PageRanks over one table of host links.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm import common
 from basketry.llm.common import maybe_broadcast, stored
 
 DAMPING = 0.85
-# Ranks are settled once no host's grows by more than this part of itself in at most so many turns.
-SETTLED, TURNS = 1e-6, 8
+# Ranks are settled once no host's grows by more than this part of itself.
+SETTLED = 1e-6
+# Links between hosts that one task holds in memory.
+BLOCK_LINKS = 100_000
+RANKS = ("trust", "distrust")
 # A rule's host and path, as in ``example.org/es/``, and its verdict.
 Rules = dict[str, str]
 
@@ -58,46 +62,80 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``trust`` and ``distrust`` of every host that links, is linked to, or is a seed.
-
-    ``seeds`` gives each host's start values, which are scaled to add up to 1. In each turn a
-    host passes on its trust to those it links to and its distrust to those that link to
-    it, in proportion to the links. Sums are combined before the shuffle. Ranks only grow, and
-    turns go on until all have settled, so every host that a seed leads to is reached.
-    """
+def _settle(waiting: pa.Table, links: pa.Table) -> pa.Table:
+    """Pass on what waits at the hosts of one block along its inner links until all have settled."""
+    kind = waiting.schema.field("host").type
+    parts = [waiting["host"], links["host"], links["next"]]
+    names = pa.chunked_array([c for p in parts for c in p.chunks], kind).combine_chunks().dictionary_encode()
+    own, before, after = np.split(names.indices.to_numpy(), [len(waiting), len(waiting) + len(links)])
+    found = {"host": names.dictionary}
+    for rank in ("trust", "distrust"):
+        share = DAMPING * links[f"{rank}_share"].to_numpy()
+        moving = np.bincount(own, waiting[rank].to_numpy(), len(names.dictionary))
+        total = moving.copy()
+        while (moving > SETTLED * total).any():
+            moving = np.bincount(after, moving[before] * share, len(total))
+            total += moving
+        found[rank] = pa.array(total)
+    return pa.table(found)
+
+
+def _flows(links: DataFrame) -> DataFrame:
+    """What part of its trust and distrust each ``host`` passes on to each ``next`` one."""
     links = stored(links)
     given = links.groupBy("source").agg(F.sum("n").alias("out"))
     got = links.groupBy("target").agg(F.sum("n").alias("into"))
     shares = links.join(given, "source").join(got, "target")
-    flows = stored(shares.selectExpr("source AS host", "target AS next", "n / out AS trust_share", "0D AS distrust_share")
-                   .union(shares.selectExpr("target", "source", "0D", "n / into"))
-                   .groupBy("host", "next").agg(F.sum("trust_share").alias("trust_share"),
-                                                F.sum("distrust_share").alias("distrust_share")))
-    total = seeds.agg(F.greatest(F.coalesce(F.sum("trust"), F.lit(0)), F.lit(1)).alias("trust"),
-                      F.greatest(F.coalesce(F.sum("distrust"), F.lit(0)), F.lit(1)).alias("distrust")).first()
-    start = stored(seeds.select("host", (F.col("trust") / total.trust).alias("trust"),
-                                (F.col("distrust") / total.distrust).alias("distrust")))
-    kept = start.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"),
-                        ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
-    hosts = flows.count() + start.count()  # the ranks have at most so many rows
-    # Small tables stay in one partition, so that turns need no shuffle between them.
-    def gather(df: DataFrame) -> DataFrame:
-        return df.coalesce(1) if hosts <= common.BROADCAST_ROWS else df
-
-    flows, kept = gather(flows), gather(kept)
-    ranks, settled = kept, False
-    while not settled:
-        before = ranks.select("host", F.col("trust").alias("_trust"), F.col("distrust").alias("_distrust"))
-        for _ in range(TURNS):
-            passed = flows.join(ranks.hint("shuffle_hash" if hosts <= common.BROADCAST_ROWS else "merge"), "host").select(
-                F.col("next").alias("host"), (DAMPING * F.col("trust") * F.col("trust_share")).alias("trust"),
-                (DAMPING * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
-            ranks = gather(passed.union(kept)).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        ranks = gather(stored(ranks))
-        grown = [F.col(c) > (1 + SETTLED) * F.coalesce(f"_{c}", F.lit(0)) for c in ("trust", "distrust")]
-        settled = ranks.join(maybe_broadcast(before, hosts), "host", "left").where(grown[0] | grown[1]).isEmpty()
-    return ranks
+    return stored(shares.selectExpr("source AS host", "target AS next", "n / out AS trust_share", "0D AS distrust_share")
+                  .union(shares.selectExpr("target", "source", "0D", "n / into"))
+                  .groupBy("host", "next").agg(F.sum("trust_share").alias("trust_share"),
+                                               F.sum("distrust_share").alias("distrust_share")))
+
+
+def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``trust`` and ``distrust`` of every host that a seed leads to, seeds included.
+
+    ``seeds`` gives each host's start values, which are scaled to add up to 1. A host passes on
+    its trust to those it links to and its distrust to those that link to it, in proportion
+    to the links.
+
+    Most links stay within a registered domain. Hosts are therefore dealt into blocks by
+    domain, and those of domains with more than ``BLOCK_LINKS`` links by their own names, so
+    that no block grows with the data. Each block passes ranks on along its inner links until
+    they settle; then a join carries what leaves the blocks to the next ones. This goes on until
+    nothing that arrives would change a rank, so every host that a seed leads to is reached.
+    """
+    flows = _flows(links)
+    blocks = 1 + flows.count() // BLOCK_LINKS
+    large = stored(flows.groupBy(F.substring_index("host", ".", -2).alias("_domain")).agg(F.count("*").alias("_links"))
+                   .where(F.col("_links") > BLOCK_LINKS))
+    n_large = large.count()
+
+    def placed(df: DataFrame, host: str, block: str) -> DataFrame:
+        named = df.withColumn("_domain", F.substring_index(host, ".", -2)).join(maybe_broadcast(large, n_large), "_domain", "left")
+        group = F.when(F.col("_links").isNull(), F.col("_domain")).otherwise(F.col(host))
+        return named.withColumn(block, F.pmod(F.xxhash64(group), F.lit(blocks))).drop("_domain", "_links")
+
+    flows = stored(placed(placed(flows, "host", "block"), "next", "next_block"))
+    inner = flows.where("block = next_block").select("block", "host", "next", "trust_share", "distrust_share")
+    outer = flows.where("block <> next_block")
+    total = seeds.agg(*(F.greatest(F.coalesce(F.sum(c), F.lit(0)), F.lit(1)).alias(c) for c in RANKS)).first()
+    waiting = stored(placed(seeds.select("host", *((1 - DAMPING) * F.col(c) / total[c] for c in RANKS)).toDF("host", *RANKS),
+                            "host", "block"))
+    sums = [F.sum(c).alias(c) for c in RANKS]
+    ranks = None
+    while True:
+        settled = stored(waiting.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(
+            _settle, "host string, trust double, distrust double"))
+        ranks = stored(ranks.union(settled).groupBy("host").agg(*sums)) if ranks else settled
+        leaving = outer.join(settled, "host").select(
+            F.col("next").alias("host"), F.col("next_block").alias("block"),
+            *((DAMPING * F.col(c) * F.col(f"{c}_share")).alias(c) for c in RANKS))
+        waiting = stored(leaving.groupBy("host", "block").agg(*sums))
+        known = ranks.select("host", *(F.col(c).alias(f"_{c}") for c in RANKS))
+        if waiting.join(known, "host", "left").where(" OR ".join(
+                f"{c} > {SETTLED} * coalesce(_{c}, 0)" for c in RANKS)).isEmpty():
+            return ranks
 
 
 def judge(pages: DataFrame, rules: Rules, margin: float = 1.0) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from basketry.llm import common, imatch, urls, warc
+from basketry.llm import imatch, urls, warc
 from tests.llm.odd_rows import SCHEMA, rows
 
 PAGE = "page_id long, url string, html string"
@@ -54,9 +54,10 @@ def test_distrust_reaches_hosts_far_from_a_blocked_one(spark):
     assert found == {i: "allow" if i == 22 else "block" for i in range(23)}
 
 
-@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
-def test_ranks_settle(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(common, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("block_links", [100_000, 1])
+def test_ranks_settle(spark, monkeypatch, block_links):
+    """Whether all hosts share a block or hardly any two do."""
+    monkeypatch.setattr(urls, "BLOCK_LINKS", block_links)
     links = [("a", "b", 1), ("b", "a", 1), ("b", "c", 3), ("c", "a", 1)]
     ranks = urls.propagate(spark.createDataFrame(links, "source string, target string, n long"),
                            spark.createDataFrame([("a", 1, 0), ("c", 0, 2)], "host string, trust long, distrust long"))
