@@ -1,7 +1,7 @@
 """Bring chats of different layouts into one template, with a loss mask.
 
-Records are variants. The nested field names of a record are hashed, and the hash selects
-a declared mapping to turns. Everything is a Spark SQL expression.
+Records are variants. The nested field paths of a record are hashed, and the hash selects
+a declared mapping to turns. Fields that no mapping reads don't count. Everything is a Spark SQL expression.
 
 A turn reads ``### role: text </turn>`` and a line feed. A backslash breaks up each of
 these marks where it occurs inside a role or text, and each backslash is doubled, so
@@ -14,21 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNS = "ARRAY<STRUCT<role: STRING, text: STRING>>"
-# Field names as they nest in a record, in order, and the turns of record ``r``.
+# The field paths that tell a layout, in order, and the turns of record ``r``.
 LAYOUTS = {
-    "{turns[{role,text}]}": f"variant_get(r, '$.turns', '{TURNS}')",
-    "{messages[{content,role}]}": """transform(variant_get(r, '$.messages',
+    "turns[].role turns[].text": f"variant_get(r, '$.turns', '{TURNS}')",
+    "messages[].content messages[].role": """transform(variant_get(r, '$.messages',
         'ARRAY<STRUCT<role: STRING, content: STRING>>'), m -> struct(m.role AS role, m.content AS text))""",
-    "{conversations[{from,value}]}": """transform(variant_get(r, '$.conversations',
+    "conversations[].from conversations[].value": """transform(variant_get(r, '$.conversations',
         'ARRAY<STRUCT<from: STRING, value: STRING>>'), m -> struct(CASE m.from WHEN 'human' THEN 'user'
         WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, m.value AS text))""",
-    "{completion,prompt}": """array(struct('user' AS role, variant_get(r, '$.prompt', 'STRING') AS text),
+    "completion prompt": """array(struct('user' AS role, variant_get(r, '$.prompt', 'STRING') AS text),
         struct('assistant' AS role, variant_get(r, '$.completion', 'STRING') AS text))""",
-    "{prompt,response}": """array(struct('user' AS role, variant_get(r, '$.prompt', 'STRING') AS text),
+    "prompt response": """array(struct('user' AS role, variant_get(r, '$.prompt', 'STRING') AS text),
         struct('assistant' AS role, variant_get(r, '$.response', 'STRING') AS text))""",
-    "{instruction,output}": """array(struct('user' AS role, variant_get(r, '$.instruction', 'STRING') AS text),
+    "instruction output": """array(struct('user' AS role, variant_get(r, '$.instruction', 'STRING') AS text),
         struct('assistant' AS role, variant_get(r, '$.output', 'STRING') AS text))""",
-    "{input,instruction,output}": r"""array(struct('user' AS role, concat_ws('\n\n', variant_get(r, '$.instruction',
+    "input instruction output": r"""array(struct('user' AS role, concat_ws('\n\n', variant_get(r, '$.instruction',
         'STRING'), nullif(variant_get(r, '$.input', 'STRING'), '')) AS text),
         struct('assistant' AS role, variant_get(r, '$.output', 'STRING') AS text))""",
 }
@@ -44,29 +44,35 @@ def gather(rows: DataFrame, id_column: str = "conv_id") -> DataFrame:
     return rows.groupBy(id_column).agg(F.to_variant_object(F.struct(turns.alias("turns"))).alias("record"))
 
 
-def layout(record: Column) -> Column:
-    """The nested field names of a record, without its values' types."""
-    schema = F.schema_of_variant(record)
-    for pattern, short in ((r"OBJECT<", "{"), (r"ARRAY<", "["), (r": (?=[\[{])", ""), (r": [A-Z][A-Z0-9]*(\([0-9,]*\))?", ""),
-                           (", ", ",")):
-        schema = F.regexp_replace(schema, pattern, short)
-    return schema
+def layout(record: Column, paths: list[str]) -> Column:
+    """Those of the field paths that a record has, joined by spaces.
+
+    ``a`` is a field of the record and ``a[].b`` one of the objects that its field ``a`` lists.
+    """
+    def has(path: str) -> Column:
+        field, _, inner = path.partition("[].")
+        kind = F.schema_of_variant(F.variant_get(record, f"$.{field}", "variant"))
+        return kind.rlike(f"^ARRAY<OBJECT<(.*[ <])?{inner}: ") if inner else kind.isNotNull()
+
+    return F.concat_ws(" ", *(F.when(has(p), F.lit(p)) for p in paths))
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: dict[str, str] = LAYOUTS) -> DataFrame:
     """Add ``turns`` (role and text, nulls as empty) and drop the record.
 
-    A record of an undeclared layout, or null, has null turns; nothing is dropped.
+    A record of an undeclared layout, or null, has null turns; nothing is dropped. Other columns
+    stay as they are, whatever their names; only one named ``turns`` is replaced.
     """
-    shape = F.xxhash64(F.translate(layout(F.col("r")), ">", ""))
-    found = records.withColumnRenamed(record, "r").withColumn("_shape", shape)
+    paths = sorted({p for names in layouts for p in names.split()})
+    found = records.select(F.struct(*records.columns).alias("_row"), F.col(record).alias("r"))
+    found = found.withColumn("_shape", F.xxhash64(layout(F.col("r"), paths)))
     turns = F.lit(None).cast(TURNS)
     for names, mapping in layouts.items():
-        brackets = names.translate(str.maketrans("", "", "]}"))
-        turns = F.when(F.col("_shape") == F.xxhash64(F.lit(brackets)), F.expr(mapping)).otherwise(turns)
+        turns = F.when(F.col("_shape") == F.xxhash64(F.lit(names)), F.expr(mapping)).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(F.coalesce(t.role, F.lit("")).alias("role"),
                                                    F.coalesce(t.text, F.lit("")).alias("text")))
-    return found.withColumn("turns", filled).drop("r", "_shape")
+    return found.select(*(F.col("_row").getField(c).alias(c) for c in records.columns if c not in (record, "turns")),
+                        filled.alias("turns"))
 
 
 def _escape(text: Column) -> Column:

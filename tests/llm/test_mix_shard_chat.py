@@ -81,15 +81,19 @@ def test_chat_layouts_and_round_trip(spark):
         {"messages": [{"role": "user", "content": None}, {"role": "assistant", "content": "yes"}]},
         {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]},
         {"prompt": "p", "response": "r"}, {"prompt": "p", "completion": "c"}, {"instruction": "i", "output": "o"},
-        {"instruction": "i", "input": "x", "output": "o"}, {"unknown": 1}]
+        {"instruction": "i", "input": "x", "output": "o"}, {"unknown": 1},
+        {"id": 5, "messages": [{"role": "user", "at": [{"x": 1}], "content": "further"}, {"role": "assistant", "content": "fields"}],
+         "source": {"name": "s"}}]
     records = spark.createDataFrame([(i, json.dumps(m)) for i, m in enumerate(made)], "id long, json string").select(
-        "id", F.parse_json("json").alias("record"))
+        "id", F.parse_json("json").alias("record"), F.lit("own").alias("r"), F.lit(3).alias("_shape"))
     chats = chat.render(chat.canonical_turns(records)).withColumn("formatted", chat.formatted(F.col("segments")))
     found = {r.id: r for r in chats.withColumn("back", chat.read_turns(F.col("formatted"))).collect()}
     turns = {i: r.back and [tuple(t) for t in r.back] for i, r in found.items()}
     assert turns[0] == [(t["role"], t["text"]) for t in made[0]["turns"]]
     assert turns[1] == [("user", ""), ("assistant", "yes")] and turns[2] == [("user", "q"), ("assistant", "a")]
     assert [turns[i][1][1] for i in (3, 4, 5, 6)] == ["r", "c", "o", "o"] and turns[6][0][1] == "i\n\nx"
+    assert turns[8] == [("user", "further"), ("assistant", "fields")]
+    assert {(r.r, r._shape) for r in found.values()} == {("own", 3)}
     assert turns[7] is None and found[7].segments is None
     assert "".join(s.text for s in found[0].segments) == found[0].formatted
     assert sum(s.loss for s in found[0].segments) == len(SAID)
