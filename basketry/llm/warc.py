@@ -17,7 +17,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.common import maybe_broadcast, stored
@@ -82,12 +82,19 @@ def _parse(record: bytes) -> dict:
             "payload": payload if fields["WARC-Type"] == "response" else None}
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI. Without a scheme it lies in Spark's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
 class _Bundle:
-    """A bundle that is being written; ``rows`` are the index of its closed frames."""
+    """A bundle that is being written; ``rows`` are the index of closed frames not yet handed on."""
 
     def __init__(self, folder: str):
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
@@ -136,14 +143,20 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
                 page = batch.slice(row, 1).to_pylist()[0]
                 bundle = bundle or _Bundle(folder)
                 bundle.add(page["page_id"], _record(page))
-                if bundle.start >= BUNDLE_BYTES:
+                full = bundle.start >= BUNDLE_BYTES
+                if full:
                     bundle.close()
+                if bundle.rows:  # once per frame, so that they don't pile up
                     yield _index(bundle.rows)
+                    bundle.rows = []
+                if full:
                     bundle = None
         if bundle:
             bundle.close()
-            yield _index(bundle.rows)
+            if bundle.rows:
+                yield _index(bundle.rows)
 
+    folder = _qualified(pages.sparkSession, folder)
     system, path = _open(folder)
     system.create_dir(path, recursive=True)
     return stored(mark_revisits(pages).mapInArrow(bundles, INDEX))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import struct
 
 import pytest
 import zstandard
@@ -28,9 +29,19 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
         assert (r.record_type, r.refers_to) == ("revisit" if refers else "response", refers)
         assert r.payload is None if refers else bytes(r.payload) == payload
     assert warc.read(index.where("page_id = 6")).first().payload_bytes == len(other)
-    name = os.path.join(tmp_path, "archives", os.listdir(tmp_path / "archives")[0])
-    with open(name.removesuffix(".crc"), "rb") as f:  # an ordinary reader skips the seek table
+    name = next(str(p) for p in (tmp_path / "archives").glob("*.zst"))
+    with open(name, "rb") as f:  # an ordinary reader skips the seek table
         assert zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True).read(9) == b"WARC/1.1\r"
+    frames = [(r.frame_start, r.frame_bytes) for r in index.where(F.col("bundle").endswith(os.path.basename(name))).select(
+        "frame_start", "frame_bytes").distinct().orderBy("frame_start").collect()]
+    with open(name, "rb") as f:
+        data = f.read()
+    n, flags, magic = struct.unpack("<IBI", data[-9:])
+    sizes = [struct.unpack_from("<II", data, len(data) - 9 - 8 * (n - i)) for i in range(n)]
+    assert (flags, magic) == (0, 0x8F92EAB1) and [s for s, _ in sizes] == [size for _, size in frames]
+    assert [sum(s for s, _ in sizes[:i]) for i in range(n)] == [start for start, _ in frames]
+    for (start, size), (_, full) in zip(frames, sizes):
+        assert len(zstandard.ZstdDecompressor().decompress(data[start:start + size])) == full
     assert warc.read(warc.write(spark.createDataFrame([], PAGE), f"file://{tmp_path}/none")).count() == 0
 
 
