@@ -73,20 +73,24 @@ KINDS = (
 )
 LISTED = 0.5
 NEAR = 40
+# Matches that are read one after another before their list is put aside.
+BLOCK = 250
 
 
 def _spans(kind: Kind) -> Column:
     """All spans of one kind in column ``t``, given its matches and the text between them.
 
-    ``near`` is the end of the text read so far. What follows a match is put together from
-    the next pieces, of which ``NEAR`` are always enough, since no match is empty.
+    Matches are read in blocks, since each one that is added copies its list. ``near`` is the end
+    of the text read so far. What follows a match is put together from the next pieces, of
+    which ``NEAR`` are always enough, since no match is empty.
     """
-    after = f"""left(array_join(zip_with(slice(_between_{kind.name}, a.i + 2, {NEAR}), slice(_matches_{kind.name}, a.i + 2, {NEAR}),
+    between, matches = f"_between_{kind.name}", f"_matches_{kind.name}"
+    after = f"""left(array_join(zip_with(slice({between}, a.i + 2, {NEAR}), slice({matches}, a.i + 2, {NEAR}),
         (b, m) -> concat(left(b, {NEAR}), coalesce(m, ''))), ''), {NEAR})"""
-    return F.expr(f"""
-        filter(aggregate(zip_with(_between_{kind.name}, _matches_{kind.name}, (b, m) -> struct(b, m)),
-            struct(0 AS at, 0 AS i, '' AS near,
-                CAST(array() AS ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>) AS found),
+    none = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>)"
+    block = f"""
+        aggregate(zip_with(slice({between}, k + 1, {BLOCK}), slice({matches}, k + 1, {BLOCK}), (b, m) -> struct(b, m)),
+            struct(past.at AS at, past.i AS i, past.near AS near, {none} AS found),
             (a, x) -> struct(
                 a.at + length(x.b) + coalesce(length(x.m), 0) AS at,
                 a.i + 1 AS i,
@@ -96,15 +100,20 @@ def _spans(kind: Kind) -> Column:
                     {kind.score}D + CASE WHEN lower(right(concat(a.near, x.b), {NEAR})) RLIKE '{kind.context}'
                         OR lower({after}) RLIKE '{kind.context}' THEN 0.4D ELSE 0D END AS score))
                 END AS found),
-            a -> a.found), s -> s.score >= {LISTED}D)""")
+            a -> struct(a.at AS at, a.i AS i, a.near AS near, array_append(past.found, a.found) AS found))"""
+    return F.expr(f"""
+        filter(aggregate(sequence(0, size({between}), {BLOCK}),
+            struct(0 AS at, 0 AS i, '' AS near, slice(array({none}), 1, 0) AS found),
+            (past, k) -> {block}, past -> flatten(past.found)), s -> s.score >= {LISTED}D)""")
 
 
 def find(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, out: str = "spans") -> DataFrame:
     """Add the array ``spans`` (kind, start, end, score), in the order of ``kinds``, then by start.
 
     Matches of one kind don't overlap, those of different kinds may. A null text has none.
+    Other columns stay as they are, whatever their names; only one named as ``out`` is replaced.
     """
-    found = docs.withColumn("t", text_or_empty(text)) if text != "t" else docs
+    found = docs.select(F.struct(*docs.columns).alias("_row"), text_or_empty(text).alias("t"))
     for k in kinds:
         none = F.array().cast("array<string>")
         found = found.withColumn(f"_matches_{k.name}", F.when(
@@ -112,27 +121,28 @@ def find(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, o
     for k in kinds:
         found = found.withColumn(f"_between_{k.name}", F.when(
             F.size(f"_matches_{k.name}") > 0, F.split("t", k.pattern, -1)).otherwise(none))
-    return found.select(*docs.columns, F.concat(*map(_spans, kinds)).alias(out))
+    return found.select(*(F.col("_row").getField(c).alias(c) for c in docs.columns if c != out),
+                        F.concat(*map(_spans, kinds)).alias(out))
 
 
 def redact(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Replace the spans in the text by their kind in square brackets, and drop ``spans``.
 
-    Overlapping spans are replaced together, under the name of the first.
+    Overlapping spans are replaced together, under the name of the first. Spans are read in blocks,
+    each with only its part of the text, since finding a position means reading up to it.
     """
-    merged = F.expr(f"""
-        aggregate(array_sort(transform({spans}, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))),
-            CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, kind: STRING>>),
-            (a, s) -> CASE WHEN size(a) > 0 AND s.start < element_at(a, -1).end
-                THEN array_append(slice(a, 1, size(a) - 1), struct(element_at(a, -1).start AS start,
-                    greatest(element_at(a, -1).end, s.end) AS end, element_at(a, -1).kind AS kind))
-                ELSE array_append(a, s) END)""")
-    marked = docs.withColumn("_merged", merged)
     clean = F.expr(f"""
-        CASE WHEN size(_merged) = 0 THEN {text} ELSE concat(
-            array_join(transform(_merged, (s, i) -> concat(
-                substring({text}, CASE WHEN i = 0 THEN 1 ELSE _merged[greatest(i - 1, 0)].end + 1 END,
-                          s.start - CASE WHEN i = 0 THEN 0 ELSE _merged[greatest(i - 1, 0)].end END),
-                '[', upper(s.kind), ']')), ''),
-            substring({text}, element_at(_merged, -1).end + 1)) END""")
-    return marked.withColumn(text, clean).drop("_merged", spans)
+        aggregate(sequence(0, size({spans}), {BLOCK}),
+            struct(0 AS end, CAST(array() AS ARRAY<STRING>) AS parts,
+                   array_sort(transform({spans}, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))) AS sorted),
+            (past, k) -> aggregate(slice(past.sorted, k + 1, {BLOCK}),
+                struct(past.end AS end, '' AS part, substring({text}, past.end + 1, coalesce(
+                    try_element_at(slice(past.sorted, k + 1, {BLOCK}), -1).start, 0) - past.end) AS here),
+                (a, s) -> struct(
+                    greatest(a.end, s.end) AS end,
+                    CASE WHEN s.start < a.end THEN a.part ELSE concat(
+                        a.part, substring(a.here, a.end - past.end + 1, s.start - a.end), '[', upper(s.kind), ']') END AS part,
+                    a.here AS here),
+                a -> struct(a.end AS end, array_append(past.parts, a.part) AS parts, past.sorted AS sorted)),
+            past -> concat(array_join(past.parts, ''), substring({text}, past.end + 1)))""")
+    return docs.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text))).drop(spans)

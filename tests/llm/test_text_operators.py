@@ -145,6 +145,23 @@ def test_personal_data_spans_and_redaction(spark, root):
                             *(("national_id", f"078-05-112{i}") for i in range(4))]
 
 
+def test_personal_data_leaves_other_columns_alone(spark):
+    docs = spark.createDataFrame([(1, "a@b.de", "own", 7, "k")], "doc_id long, text string, t string, _matches_email int, a string")
+    found = pii.find(docs)
+    assert tuple(found.first())[:5] == tuple(docs.first())
+    assert tuple(pii.redact(found).first()) == (1, "[EMAIL]", "own", 7, "k")
+
+
+@pytest.mark.parametrize("n", [249, 250, 251, 40_000])
+def test_texts_full_of_addresses(spark, n):
+    """Made-up mail addresses, as in a long log file; time must not grow with their square."""
+    text = "".join(f"x{i % 10}@y.example to " for i in range(n))
+    found = pii.find(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    (row,), (clean,) = found.collect(), pii.redact(found).collect()
+    assert [(s.start, s.end) for s in row.spans] == [(16 * i, 16 * i + 12) for i in range(n)]
+    assert clean.text == "[EMAIL] to " * n
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert pii.redact(pii.find(none)).count() == 0
