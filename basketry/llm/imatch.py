@@ -8,8 +8,6 @@ hold it. Further lexicons hold the rarer terms, for texts that have few in the b
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +18,8 @@ from basketry.llm.common import SPACES, text_or_empty
 # A term's share of all documents. The lower bound also bounds the lexicon, whatever the
 # corpus: at most (distinct terms of a mean document) / LEAST terms reach it.
 LEAST, MOST = 0.002, 0.1
-# Groups of lexicons: (over the band, keeps one term in so many, how many). Sparse ones match
-# long texts, dense ones short.
+# Groups of lexicons: (over the band, keeps one term in so many (a power of two), how many).
+# Sparse ones match long texts, dense ones short.
 LEXICONS = ((True, 8, 16), (True, 32, 16), (True, 128, 24), (True, 512, 24), (False, 32, 8), (False, 256, 8))
 FEWEST = 4
 PART = 2  # bytes per lexicon
@@ -45,48 +43,63 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: flo
     return tuple(np.sort(np.array([r.term for r in common if r.telling == telling], "i8")) for telling in (True, False))
 
 
-def _lexicon_sets() -> list[tuple[bool, int]]:
-    """For each lexicon whether it is over the band, and of how many terms it keeps one."""
-    return [(telling, one_in) for telling, one_in, n in LEXICONS for _ in range(n)]
-
-
-def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
-    terms = terms & COUNTED
-    return known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms if len(known) else np.zeros(len(terms), bool)
+def _partitions() -> list[tuple[int, bool, int, int, int]]:
+    """Random divisions of the terms into lexicons: first lexicon, whether over the band, number
+    of equal parts, how many of them serve as lexicons, and which bits of a hash tell the part."""
+    found, start, shift = [], 0, 0
+    for telling, one_in, n in LEXICONS:
+        for first in range(0, n, one_in):
+            found.append((start + first, telling, one_in, min(one_in, n - first), shift))
+            shift += one_in.bit_length() - 1
+        start += n
+    return found
 
 
 def fingerprint(text: Column, lexicons: tuple[np.ndarray, np.ndarray]) -> Column:
     """One hash of two bytes per lexicon, joined; zeros where a text has no term of the lexicon.
 
-    A text that has only terms above the band is fingerprinted by these. A null text is empty,
-    and an empty text has only zeros. Equal texts have equal fingerprints.
+    Each hash is over the distinct terms of the text that the lexicon holds, in order. A text
+    that has only terms above the band is fingerprinted by these. A null text is empty, and an
+    empty text has only zeros. Equal texts have equal fingerprints.
     """
     import xxhash
 
     from basketry.llm.simhash import LOWER
 
-    band, common = lexicons
-    sets = _lexicon_sets()
-    seeds = np.array([int.from_bytes(hashlib.sha256(b"%d" % i).digest()[:8], "little") | 1 for i in range(len(sets))], "u8")
-    limits = np.array([(1 << 64) // one_in - 1 for _, one_in in sets], "u8")
-    over_band = np.array([telling for telling, _ in sets])
+    known = np.concatenate(lexicons)
+    order = np.argsort(known)
+    known, in_band = known[order], order < len(lexicons[0])
+    partitions, size = _partitions(), sum(n for *_, n in LEXICONS)
 
     def one(words: set[bytes]) -> bytes:
-        terms = np.sort(np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), "u8", len(words)).view("i8"))
-        telling = _among(terms, band)
-        rare = ~telling & ~_among(terms, common)
+        terms = np.sort(np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), "u8", len(words)))
+        telling, rare = np.zeros(len(terms), bool), np.ones(len(terms), bool)
+        if len(known):
+            counted = (terms & np.uint64(COUNTED)).view("i8")
+            at = np.minimum(np.searchsorted(known, counted), len(known) - 1)
+            rare = known[at] != counted
+            telling = ~rare & in_band[at]
         if not telling.any() and not rare.any():
             telling = rare = ~telling
-        mixed = terms.view("u8")[:, None] * seeds
+        mixed = terms * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-        mixed *= np.uint64(0x9E3779B97F4A7C15)
-        inside = (mixed <= limits) & np.where(over_band, telling[:, None], rare[:, None])
-        parts = []
-        for column in range(len(seeds)):
-            chosen = terms[inside[:, column]]
-            digest = xxhash.xxh64_intdigest(chosen.tobytes(), column) if len(chosen) else 0
-            parts.append((digest % (256 ** PART - 1) + 1).to_bytes(PART) if len(chosen) else EMPTY)
-        return b"".join(parts)
+        sides = {True: (terms[telling], mixed[telling]), False: (terms[rare], mixed[rare])}
+        holders, held = [], []
+        for first, over_band, parts, used, shift in partitions:
+            those, bits = sides[over_band]
+            part = (bits >> np.uint64(shift)) & np.uint64(parts - 1)
+            inside = part < used
+            holders.append(part[inside].astype("i8") + first)
+            held.append(those[inside])
+        holder = np.concatenate(holders)
+        data = np.concatenate(held)[np.argsort(holder, kind="stable")].tobytes()
+        out, start = bytearray(PART * size), 0
+        for number, n in enumerate(np.bincount(holder, minlength=size).tolist()):
+            if n:
+                digest = xxhash.xxh64_intdigest(data[start:start + 8 * n], number) % (256 ** PART - 1) + 1
+                out[PART * number:PART * (number + 1)] = digest.to_bytes(PART)
+                start += 8 * n
+        return bytes(out)
 
     @F.arrow_udf("binary")
     def hashed(texts: pa.Array) -> pa.Array:
