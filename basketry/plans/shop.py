@@ -202,26 +202,6 @@ def nightly_recommendations_job(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = L
     return lists.select("user_id", "rank", "product_id", "score", "recommendation_source")
 
 
-def register_users_job(spark, data_dir) -> DataFrame:
-    """Sign-ups as new shoppers, appended to the stored users table once;
-    rejected requests are written with their reason."""
-    t = _tables(spark, data_dir)
-    new_path = table_location(spark, data_dir, "registered_users")
-    earlier = read_if_present(spark, new_path)
-    users = t.users.select("user_id", "email")
-    if earlier is not None:  # of other batches; requests seen again get the same answer
-        users = users.union(earlier.join(t.signups, "request_id", "left_anti").select("user_id", "email"))
-    result = ingest.register_users(t.signups, users).persist()
-    rejects_path = table_location(spark, data_dir, "rejected_signups")
-    accepted = result.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejected = result.where(F.col("reject_reason").isNotNull()).select("request_id", "email", "reject_reason")
-    for df, path in ((accepted, new_path), (rejected, rejects_path)):
-        done = read_if_present(spark, path)
-        fresh = df if done is None else df.join(done.select("request_id"), "request_id", "left_anti")
-        fresh.write.mode("append").parquet(path)
-    return accepted.select("request_id", "user_id", "email", "location", "created_at", "preferences")
-
-
 def sequence_ids_job(spark, data_dir) -> DataFrame:
     return ingest.sequence_ids(_tables(spark, data_dir).raw_interactions)
 

@@ -74,6 +74,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("preferences", T.MapType(T.StringType(), T.StringType())),
         T.StructField("requested_at", T.TimestampType()),
     ]),
+    "sale_interactions": T.StructType([
+        T.StructField("sale_event_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("interaction_type", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+    ]),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

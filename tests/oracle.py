@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 SHOP_TABLES = ("users", "products", "interactions", "event_context", "user_context", "reviews",
-               "raw_interactions", "signups")
+               "raw_interactions", "signups", "sale_interactions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
