@@ -33,9 +33,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words`` and ``word_chars`` cover runs of characters other than ASCII white
     space, ``n_symbols`` the characters ``#*$%&|<>``, ``n_lines`` the lines with a word,
     ``n_dup_lines`` those equal to an earlier line, and ``n_repeat_words`` the words that
-    lie in a three-word window which occurs more than once.
+    lie in a three-word window which occurs more than once. Columns of ``docs`` with these
+    names give way to the counts.
     """
-    kept = [c for c in docs.columns if c != text]
+    counts = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"}
+    kept = [c for c in docs.columns if c != text and c not in counts]
     t = text_or_empty("_text")
     words = docs.select(*kept, F.col(text).alias("_text")).select(
         *kept,

@@ -49,7 +49,7 @@ def test_token_ids_equal_the_rank_based_encoder(sample, texts):
 
 
 def test_quality_statistics(sample, texts):
-    found = quality.text_statistics(sample.select("doc_id", "text")).collect()
+    found = quality.text_statistics(sample.selectExpr("doc_id", "text", "-1 AS n_words")).collect()
     assert len(found) == len(texts)
     for r in found:
         text, words = texts[r.doc_id], WORD.findall(texts[r.doc_id])
