@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.config import DEFAULT_AS_OF
 from basketry.operators import events, ingest
-from basketry.plans import shop
+from basketry.plans import recommendations, shop
 from basketry.sources.tables import ShopTables
 from basketry.streaming import jobs
 from basketry.streaming.sources import stream_folder
@@ -101,3 +101,27 @@ def test_batch_ingest_and_merge_rerun_add_nothing(spark, root):
     want = ingest.merge_weights(events.user_item_weights(t.interactions),
                                 ingest.new_event_weights(validated, DEFAULT_AS_OF))
     assert m1 == _pairs(want)
+
+
+def test_refresh_keeps_the_latest_lists_as_of_their_arrival(spark, root, monkeypatch):
+    """With made-up lists: one product, numbered by the shopper's events so far, if that is odd."""
+    class Counted:
+        def __init__(self, spark, data_dir, as_of, extra_events, targets):
+            self.rows = extra_events.where(F.col("ts") <= F.lit(as_of)).join(targets, "user_id")
+
+        def recommend(self):
+            return self.rows.groupBy("user_id").agg(F.count("*").alias("product_id")).where("product_id % 2 = 1")
+
+    monkeypatch.setattr(recommendations, "Recommender", Counted)
+    data_dir = tempfile.mkdtemp(prefix="shop-", dir="/tmp")
+    for name in ("users", "products", "interactions"):
+        os.symlink(os.path.join(root, "sf0.001", f"{name}.parquet"), os.path.join(data_dir, f"{name}.parquet"))
+    t = ShopTables(spark, os.path.join(root, "sf0.001"))
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    for i, piece in enumerate(_parts(t.raw_interactions, 3)):
+        _drop(piece, landing, i)
+        got = jobs.stream_refresh_job(spark, data_dir, "2024-01-01", stream_folder(spark, landing, "raw_interactions", 1))
+    counts = ingest.accepted_events(ingest.validate_interactions(t.raw_interactions, t.users, t.products), t.interactions) \
+        .groupBy("user_id").count()
+    assert _pairs(got.select("user_id", "product_id")) == _pairs(counts.where("count % 2 = 1"))
+    assert counts.where("count % 2 = 0").count() > 0
