@@ -1,8 +1,9 @@
 """Nearest shoppers: equal to comparing everybody, also over several blocks, and in bounded time."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from basketry.operators.collaborative import user_neighbors
+from basketry.operators.collaborative import collaborative_scores, user_neighbors
 
 
 def test_blocks_find_the_same_neighbours_as_comparing_everybody(spark):
@@ -35,3 +36,21 @@ def test_a_product_of_everybody_makes_no_row_per_pair(spark):
     found = user_neighbors(weights)
     assert found.count() == 100_000
     assert [r.other_user_id for r in found.where("user_id = 2").orderBy("rank").collect()] == [0, 1, 3, 4, 5]
+
+
+def test_a_shared_account_near_many_shoppers_leaves_only_their_best_products(spark):
+    account = spark.range(3_000).selectExpr("0L AS user_id", "id AS product_id", "1 + id % 7 AS weight")
+    other = spark.createDataFrame([(1, 5, 2), (1, 8, 9)], "user_id long, product_id long, weight long")
+    near = spark.range(10, 310).selectExpr("id AS user_id", "explode(array(0L, 1L)) AS other_user_id", "0.5D AS similarity")
+    args = near, account.union(other), spark.range(2_990).toDF("product_id")
+
+    scores = collaborative_scores(*args, block_entries=50_000)
+    assert scores.count() == 300 * 2_990
+    best = collaborative_scores(*args, k=3, block_entries=50_000)
+    assert best.count() == 900
+    assert [(r.product_id, r.score) for r in best.where("user_id = 10").orderBy(F.desc("score"), "product_id").collect()] == [
+        (8, 1.0), (5, 8 / 11), (6, 7 / 11)]
+    seen = spark.createDataFrame([(10, 8), (10, 6)], "user_id long, product_id long")
+    unseen = collaborative_scores(*args, k=3, seen=seen, block_entries=50_000).where("user_id = 10")
+    assert [(r.product_id, r.score) for r in unseen.orderBy(F.desc("score"), "product_id").collect()] == [
+        (5, 8 / 11), (13, 7 / 11), (20, 7 / 11)]
