@@ -22,6 +22,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
+               .config("spark.local.dir", os.path.join(scratch, "local"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .getOrCreate())
